@@ -26,11 +26,8 @@ from shoplens.functions import (
 from shoplens.operators.transforms import filter_event_type, sort_report, top_k
 from shoplens.schema import CART, PURCHASE, VIEW
 
-ET = F.col("event_type")
-
-
 def _is(kind: str):
-    return ET == F.lit(kind)
+    return F.col("event_type") == F.lit(kind)
 
 
 def funnel_counts() -> list:
