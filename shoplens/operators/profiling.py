@@ -390,3 +390,113 @@ __all__ = [
     "schema_report",
     "top_category_distribution",
 ]
+
+
+# DuckDB statements stating what the profile queries return, over a view named shop_events.
+_COLS = ("event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session")
+_RATE = "CASE WHEN {d} = 0 THEN NULL ELSE ((20000 * {n} + {d}) // (2 * {d})) / 100.0 END"
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c == "price" else f"{c} IS NULL"
+
+
+def _long_sql(select_per_column: str, columns=_COLS) -> str:
+    parts = [select_per_column.format(c=c, i=i, m=_missing_sql(c)) for i, c in enumerate(columns)]
+    return "\nUNION ALL ".join(parts) + "\nORDER BY pos"
+
+
+NULL_COUNTS_SQL = "SELECT column_name, null_count FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, count(*) FILTER (WHERE {m}) AS null_count FROM shop_events"
+) + ")"
+
+NULL_PERCENTAGES_SQL = "SELECT column_name, null_pct FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, "
+    + _RATE.format(n="count(*) FILTER (WHERE {m})", d="count(*)")
+    + " AS null_pct FROM shop_events"
+) + ")"
+
+EMPTY_STRING_COUNTS_SQL = "SELECT column_name, empty_or_null FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS empty_or_null"
+    " FROM shop_events",
+    [c for c in _COLS if c != "price"],
+) + ")"
+
+COLUMN_COMPLETENESS_SQL = "SELECT column_name, completeness_pct FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, " + _RATE.format(n="count({c})", d="count(*)")
+    + " AS completeness_pct FROM shop_events"
+) + ")"
+
+CARDINALITY_SQL = "SELECT column_name, distinct_count, distinct_pct FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count, "
+    + _RATE.format(n="count(DISTINCT {c})", d="count(*)")
+    + " AS distinct_pct FROM shop_events"
+) + ")"
+
+KEY_UNIQUENESS_SQL = "SELECT column_name, distinct_count, uniqueness_pct FROM (" + _long_sql(
+    "SELECT {i} AS pos, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count, "
+    + _RATE.format(n="count(DISTINCT {c})", d="count(*)")
+    + " AS uniqueness_pct FROM shop_events",
+    ["user_session", "user_id"],
+) + ")"
+
+QUALITY_SCORE_SQL = (
+    "WITH g AS (SELECT 9 * count(*) AS total_cells, "
+    + " + ".join(f"count(*) FILTER (WHERE {_missing_sql(c)})" for c in _COLS)
+    + " AS null_cells FROM shop_events) SELECT total_cells, null_cells, "
+    + _RATE.format(n="(total_cells - null_cells)", d="total_cells")
+    + " AS completeness_score FROM g"
+)
+
+_DIST_SQL = """
+WITH g AS (SELECT {c}, count(*) AS count FROM shop_events GROUP BY {c}), t AS (SELECT sum(count) AS total FROM g)
+SELECT {c}, count, """ + _RATE.format(n="count", d="total") + """ AS percentage
+FROM g, t ORDER BY count DESC, {c} ASC NULLS LAST
+"""
+EVENT_TYPE_DISTRIBUTION_SQL = _DIST_SQL.format(c="event_type")
+BRAND_DISTRIBUTION_SQL = _DIST_SQL.format(c="brand")
+
+TOP_CATEGORY_DISTRIBUTION_SQL = """
+SELECT split_part(category_code, '.', 1) AS top_category, count(*) AS count
+FROM shop_events WHERE category_code IS NOT NULL AND category_code <> ''
+GROUP BY 1 ORDER BY count DESC, top_category ASC LIMIT 10
+"""
+
+PRICE_HISTOGRAM_SQL = """
+SELECT price_range, count FROM (
+  SELECT CASE WHEN price IS NULL OR isnan(price) THEN 'unknown' WHEN price < 50 THEN '0-50'
+              WHEN price < 100 THEN '50-100' WHEN price < 200 THEN '100-200' WHEN price < 500 THEN '200-500'
+              WHEN price < 1000 THEN '500-1000' ELSE '1000+' END AS price_range,
+         CASE WHEN price IS NULL OR isnan(price) THEN 6 WHEN price < 50 THEN 0 WHEN price < 100 THEN 1
+              WHEN price < 200 THEN 2 WHEN price < 500 THEN 3 WHEN price < 1000 THEN 4 ELSE 5 END AS o,
+         count(*) AS count
+  FROM shop_events GROUP BY 1, 2) ORDER BY o
+"""
+
+PRICE_STATS_EXACT_SQL = """
+WITH v AS (SELECT price FROM shop_events WHERE price IS NOT NULL AND NOT isnan(price))
+SELECT count(*) AS count, avg(price) AS mean, stddev_samp(price) AS stddev, min(price) AS min,
+       quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3,
+       max(price) AS max
+FROM v
+"""
+
+DESCRIBE_NUMERIC_SQL = "SELECT 'price' AS column_name, * FROM (" + PRICE_STATS_EXACT_SQL + ")"
+
+DATASET_OVERVIEW_SQL = (
+    "SELECT count(*) AS total_rows, 9 AS total_columns, ["
+    + ", ".join(f"'{c}'" for c in _COLS)
+    + "] AS column_names FROM shop_events"
+)
+
+DUPLICATE_EVENTS_SQL = (
+    "SELECT " + ", ".join(_COLS) + ", count(*) AS copies FROM shop_events GROUP BY ALL HAVING count(*) > 1"
+)
+
+EVENT_PREVIEW_TIMES_SQL = """
+SELECT event_time FROM shop_events
+WHERE regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z][A-Za-z0-9/_+-]*')
+  AND strftime(try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = substr(event_time, 1, 19)
+  AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S %Z') IS NOT NULL
+ORDER BY try_strptime(event_time, '%Y-%m-%d %H:%M:%S %Z') LIMIT 5
+"""

@@ -97,3 +97,54 @@ def live_counts(messages: DataFrame, time_col: str = "arrival_timestamp", size:
     """View, cart and purchase counts per aligned bucket of ``time_col``; other types count nowhere."""
     g = messages.groupBy(F.window(time_col, size).alias("window")).agg(*funnel_counts())
     return g.select(F.col("window.start").alias("bucket_start"), "views", "carts", "purchases")
+
+
+# DuckDB statements stating what the window queries return, over a view named shop_events.
+# The event time reads only as date, time, one space and a zone name, on a real calendar date.
+_TIMED_SQL = """
+WITH t AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [A-Za-z][A-Za-z0-9/_+-]*')
+     AND strftime(try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = substr(event_time, 1, 19)
+    THEN epoch(try_strptime(event_time, '%Y-%m-%d %H:%M:%S %Z')) END AS es
+  FROM shop_events),
+w AS (SELECT *, floor(es / {size}) * {size} AS ws FROM t WHERE es IS NOT NULL)
+"""
+_MONEY_SUM = "CAST(sum(CASE WHEN NOT isnan(price) THEN CAST(price AS DECIMAL(18,2)) END) AS DOUBLE)"
+_MONEY_MEAN = _MONEY_SUM + " / nullif(count(CASE WHEN NOT isnan(price) THEN price END), 0)"
+
+
+def _event_counts_sql(size: int) -> str:
+    return _TIMED_SQL.replace("{size}", str(size)) + f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + {size}) AS window_end, event_type,
+       count(*) AS event_count, {_MONEY_SUM} AS total_value, {_MONEY_MEAN} AS avg_price
+FROM w GROUP BY ws, event_type
+"""
+
+
+WINDOW_EVENT_COUNTS_SQL = _event_counts_sql(2)
+HOURLY_EVENT_COUNTS_SQL = _event_counts_sql(3600)
+
+WINDOW_BRAND_METRICS_SQL = _TIMED_SQL.replace("{size}", "2") + f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 2) AS window_end, brand, event_type,
+       count(*) AS event_count, {_MONEY_SUM} AS revenue, {_MONEY_MEAN} AS avg_price,
+       count(user_id) AS unique_interactions, count(DISTINCT user_id) AS unique_users
+FROM w GROUP BY ws, brand, event_type
+"""
+
+WINDOW_CATEGORY_METRICS_SQL = _TIMED_SQL.replace("{size}", "2") + """
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 2) AS window_end,
+       split_part(category_code, '.', 1) AS top_category, count(*) AS event_count,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
+FROM w WHERE category_code IS NOT NULL AND category_code <> '' GROUP BY ws, 3
+"""
+
+EVENT_COUNTS_TABLE_SQL = _TIMED_SQL.replace("{size}", "2") + f"""
+SELECT strftime(to_timestamp(ws), '%Y%m%d_%H%M%S') AS row_key,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       {_MONEY_SUM} AS total_value
+FROM w GROUP BY ws
+"""
