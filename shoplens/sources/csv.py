@@ -20,16 +20,18 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Widest record read; fields beyond it are ignored, like any field the header does not name.
 MAX_FIELDS = 16
 BOM = "﻿"
+# RFC 4180 quoting: a quote inside a quoted field is written twice.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read header CSV files with a fixed schema, by position; bad numbers become NULL."""
-    return spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
+    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, header=True)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV files with column types inferred from the data (a full extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True)
 
 
 def decimal_or_null(text) -> F.Column:
@@ -68,7 +70,7 @@ def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
         "file_name",
         "line_number",
         *[f"_pos_{c}" for c in columns],
-        F.from_csv(F.col("text"), _record_schema()).alias("_r"),
+        F.from_csv(F.col("text"), _record_schema(), CSV_OPTIONS).alias("_r"),
     )
     fields = F.array(*[F.col(f"_r.f{i}") for i in range(MAX_FIELDS)])
     out = []
