@@ -23,7 +23,7 @@ from shoplens.functions import (
     usable_price,
 )
 from shoplens.operators.quantiles import exact_quantiles
-from shoplens.operators.reports import conversion_rates, funnel_stages, total_of, type_brand_counts
+from shoplens.operators.reports import conversion_rates, funnel_stages, type_brand_counts, with_total
 from shoplens.operators.transforms import head_rows, sample_rows, sort_report, top_k
 
 FLOATING = (T.DoubleType, T.FloatType)
@@ -269,9 +269,8 @@ def key_uniqueness(ev: DataFrame, keys=("user_session", "user_id")) -> DataFrame
 
 
 def _distribution(ev: DataFrame, column: str) -> DataFrame:
-    g = ev.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = total_of(g, "count")
-    return sort_report(g.withColumn("percentage", safe_rate("count", total)), "count", tie_keys=column)
+    g = with_total(ev.groupBy(column).agg(F.count(F.lit(1)).alias("count")), ev)
+    return sort_report(g.select(column, "count", safe_rate("count", "_total").alias("percentage")), "count", tie_keys=column)
 
 
 def event_type_distribution(ev: DataFrame) -> DataFrame:

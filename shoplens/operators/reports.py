@@ -39,9 +39,9 @@ def funnel_counts() -> list:
     ]
 
 
-def total_of(grouped: DataFrame, count_col: str):
-    """Scalar subquery with the sum of a grouped count, for shares of all rows."""
-    return grouped.select(F.sum(count_col)).scalar()
+def with_total(grouped: DataFrame, rows: DataFrame, name: str = "_total") -> DataFrame:
+    """Add the row count of ``rows`` as a column, from one scalar subquery, for shares of all rows."""
+    return grouped.withColumn(name, rows.select(F.count(F.lit(1))).scalar())
 
 
 def _per_brand(ev: DataFrame, kind: str, count_name: str, mean_name: str, sum_name: str) -> DataFrame:
@@ -171,11 +171,10 @@ def category_conversion(ev: DataFrame, default: str = "uncategorized") -> DataFr
         F.count_if(_is(VIEW)).alias("views"),
         F.count_if(_is(PURCHASE)).alias("purchases"),
     )
-    total = total_of(g, "event_count")
-    r = g.select(
+    r = with_total(g, ev).select(
         "top_category",
         "event_count",
-        safe_rate("event_count", total).alias("event_pct"),
+        safe_rate("event_count", "_total").alias("event_pct"),
         safe_rate("purchases", "views").alias("conversion_rate"),
     )
     return sort_report(r, "event_count", tie_keys="top_category")
@@ -191,11 +190,10 @@ def price_band_conversion(ev: DataFrame) -> DataFrame:
         F.count_if(_is(PURCHASE)).alias("purchases"),
         money_mean_rounded(F.when(_is(PURCHASE), F.col("price"))).alias("revenue_per_purchase"),
     )
-    total = total_of(g, "event_count")
-    return g.orderBy("_band").select(
+    return with_total(g, ev).orderBy("_band").select(
         "price_range",
         "event_count",
-        safe_rate("event_count", total).alias("event_pct"),
+        safe_rate("event_count", "_total").alias("event_pct"),
         safe_rate("purchases", "views").alias("conversion_rate"),
         "revenue_per_purchase",
     )

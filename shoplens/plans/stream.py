@@ -28,7 +28,7 @@ from shoplens.sources.messages import (
 )
 from shoplens.sources.tables import MESSAGES_TABLE, read_events, read_messages
 from shoplens.streaming.pipeline import StreamQuery, run_queries, timed_events, with_watermark
-from shoplens.streaming.replay import replay_stream, stage_replay
+from shoplens.streaming.replay import replay
 from shoplens.streaming.serving import KeyedTable
 
 WINDOW = "2 seconds"
@@ -171,39 +171,42 @@ def publish_window_aggregates(spark: SparkSession, tables_dir: str, job_dir: str
     return message_text(topic_batch(spark, target))
 
 
-def _staged_events(spark: SparkSession, tables_dir: str, root: str, batches: int) -> str:
-    ev = read_events(spark, tables_dir).withColumn("_order_ts", parse_time_multi("event_time"))
-    return stage_replay(ev, join_path(root, "stage"), "_order_ts", batches)
-
-
 def event_replay_publish(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
-                         out_topic: TopicSpec | None = None, batches: int = 8) -> DataFrame:
-    """Publish stored events once to the topic, in event-time order, one bounded batch at a time."""
+                         out_topic: TopicSpec | None = None, batches: int | None = 8,
+                         rows_per_batch: int | None = None) -> DataFrame:
+    """Publish stored events once to the topic, in event-time order, one bounded batch at a time.
+
+    Rows without a readable event time are published last.
+    """
     root = job_dir or new_job_dir(spark, "event_replay_publish")
     target = out_topic or TopicSpec.folder(join_path(root, "topic"), "shop-events")
-    stream_path = _staged_events(spark, tables_dir, root, batches)
-    schema = _with_field(EVENT_SCHEMA, "_order_ts")
-    frame = replay_stream(spark, stream_path, schema)
+    ev = read_events(spark, tables_dir).withColumn("_order_ts", parse_time_multi("event_time"))
 
     def _send(batch: DataFrame, epoch_id: int) -> None:
         publish(encode_events(batch), target, epoch_id)
 
-    run_queries(spark, [StreamQuery("event_publisher", frame, _send, output_mode="append")],
-                join_path(root, "checkpoints"))
+    def _queries(frame: DataFrame) -> list[StreamQuery]:
+        return [StreamQuery("event_publisher", frame, _send, output_mode="append")]
+
+    replay(ev, join_path(root, "stage"), "_order_ts", _with_field(EVENT_SCHEMA, "_order_ts"), _queries,
+           join_path(root, "checkpoints"), batches, rows_per_batch)
     return message_text(topic_batch(spark, target))
 
 
 def replay_backfill_windows(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
-                            batches: int = 8) -> DataFrame:
+                            batches: int | None = 8, rows_per_batch: int | None = None) -> DataFrame:
     """Feed stored events through the 2-second window stream once, in event-time order."""
     root = job_dir or new_job_dir(spark, "replay_backfill_windows")
     ev = read_events(spark, tables_dir).withColumn("event_timestamp", parse_event_time("event_time"))
-    stream_path = stage_replay(ev.filter(F.col("event_timestamp").isNotNull()), join_path(root, "stage"),
-                               "event_timestamp", batches)
-    frame = replay_stream(spark, stream_path, _with_field(EVENT_SCHEMA, "event_timestamp"))
-    agg = windows.window_event_counts(with_watermark(frame, WATERMARK), WINDOW)
+    ev = ev.filter(F.col("event_timestamp").isNotNull())
     table = KeyedTable(join_path(root, "backfill_windows"), ["window_start", "event_type"])
-    run_queries(spark, [StreamQuery("backfill_windows", agg, table.handler())], join_path(root, "checkpoints"))
+
+    def _queries(frame: DataFrame) -> list[StreamQuery]:
+        agg = windows.window_event_counts(with_watermark(frame, WATERMARK), WINDOW)
+        return [StreamQuery("backfill_windows", agg, table.handler())]
+
+    replay(ev, join_path(root, "stage"), "event_timestamp", _with_field(EVENT_SCHEMA, "event_timestamp"),
+           _queries, join_path(root, "checkpoints"), batches, rows_per_batch)
     return table.read(spark)
 
 

@@ -1,18 +1,25 @@
 """Replay stored events as a stream, once, in event-time order and bounded batches.
 
-The rows are range-partitioned by event time into ``batches`` ranges in one
-job. The ranges are then appended one after another to a stream folder, one
-file per range, so that the file source, which takes files in order of
-modification time, reads them oldest first with one file per micro-batch. A
-10-second watermark therefore never drops a row of a replay.
+The rows are range-partitioned by event time into ranges in one job. The
+ranges are then fed to the stream folder one at a time, each written in
+parallel, and after each range the checkpointed query is run until the new
+files are consumed (``availableNow``). So every micro-batch holds exactly one
+range, ranges arrive oldest first, and a watermark shorter than the gap
+between ranges never drops a row of the replay. A stopped replay resumes from
+its checkpoint: ranges already fed are not read again.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.session import join_path
+from shoplens.streaming.pipeline import StreamQuery, run_queries
 
 RANGE_COLUMN = "_replay_range"
 
@@ -30,29 +37,55 @@ def _list_ranges(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def stage_replay(ev: DataFrame, stage_root: str, time_col: str, batches: int = 8) -> str:
-    """Stage rows as time-ordered files for a file stream; return the stream folder.
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
-    Rows whose ``time_col`` is NULL go into the last range.
-    """
-    spark = ev.sparkSession
+
+def replay_batches(ev: DataFrame, batches: int | None, rows_per_batch: int | None) -> int:
+    """Number of ranges: given, or enough for ``rows_per_batch`` rows each (one count of the input)."""
+    if batches:
+        return batches
+    if not rows_per_batch:
+        raise ValueError("give batches or rows_per_batch")
+    return max(1, math.ceil(ev.count() / rows_per_batch))
+
+
+def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) -> str:
+    """Write rows into ``batches`` time ranges (one directory each); NULL times go last."""
     ranges_path = join_path(stage_root, "ranges")
-    stream_path = join_path(stage_root, "stream")
+    if _exists(ev.sparkSession, join_path(ranges_path, "_SUCCESS")):
+        return ranges_path
     order = F.col(time_col).asc_nulls_last()
     (
         ev.repartitionByRange(batches, order)
-        .sortWithinPartitions(order)
         .withColumn(RANGE_COLUMN, F.spark_partition_id())
         .write.mode("overwrite")
         .partitionBy(RANGE_COLUMN)
         .parquet(ranges_path)
     )
-    for r in _list_ranges(spark, ranges_path):
-        part = spark.read.parquet(join_path(ranges_path, f"{RANGE_COLUMN}={r}"))
-        part.coalesce(1).write.mode("append").parquet(stream_path)
-    return stream_path
+    return ranges_path
 
 
-def replay_stream(spark: SparkSession, stream_path: str, schema) -> DataFrame:
-    """Read a staged replay folder as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(stream_path)
+def replay(
+    ev: DataFrame,
+    stage_root: str,
+    time_col: str,
+    schema: T.StructType,
+    make_queries: Callable[[DataFrame], list[StreamQuery]],
+    checkpoint_root: str,
+    batches: int | None = 8,
+    rows_per_batch: int | None = None,
+) -> None:
+    """Feed ``ev`` through the queries ``make_queries`` builds, one time range per micro-batch."""
+    spark = ev.sparkSession
+    ranges_path = stage_ranges(ev, stage_root, time_col, replay_batches(ev, batches, rows_per_batch))
+    stream_path = join_path(stage_root, "stream")
+    for r in _list_ranges(spark, ranges_path):
+        fed = join_path(stream_path, f"range={r:06d}")
+        if not _exists(spark, join_path(fed, "_SUCCESS")):
+            spark.read.schema(schema).parquet(join_path(ranges_path, f"{RANGE_COLUMN}={r}")).write.mode(
+                "overwrite"
+            ).parquet(fed)
+        frame = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path)
+        run_queries(spark, make_queries(frame), checkpoint_root)
