@@ -93,6 +93,11 @@ def window_brand_users_approx(
     return g.select(*_bounds(), "brand", "event_count", F.coalesce("approx_users", F.lit(0)).cast("long").alias("approx_users"))
 
 
+def running_totals(messages: DataFrame) -> DataFrame:
+    """Counts since the start: all rows, views, carts and purchases (a global aggregate)."""
+    return messages.agg(F.count(F.lit(1)).alias("total_events"), *funnel_counts())
+
+
 def live_counts(messages: DataFrame, time_col: str = "arrival_timestamp", size: str = "1 second") -> DataFrame:
     """View, cart and purchase counts per aligned bucket of ``time_col``; other types count nowhere."""
     g = messages.groupBy(F.window(time_col, size).alias("window")).agg(*funnel_counts())

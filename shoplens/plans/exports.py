@@ -10,7 +10,7 @@ from shoplens.operators.transforms import sort_report
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import join_path, new_job_dir
 from shoplens.sources.csv import infer_types, parse_export_lines, split_export_lines
-from shoplens.sources.tables import read_csv_lines
+from shoplens.sources.tables import read_csv_lines, write_reports
 
 EVENTS_VIEW = "ecommerce_events"
 
@@ -48,9 +48,8 @@ def csv_batch_reports(spark: SparkSession, tables_dir: str, job_dir: str | None
     events = write_export_rows(spark, tables_dir, join_path(root, "events")).select(*EVENT_COLUMNS)
     events.createOrReplaceTempView(EVENTS_VIEW)
     view = spark.table(EVENTS_VIEW)
-    for name, report in REPORTS.items():
-        report(view).write.mode("overwrite").parquet(join_path(root, "reports", name))
-    saved = spark.read.parquet(join_path(root, "reports", "brand_report"))
+    paths = write_reports({name: report(view) for name, report in REPORTS.items()}, join_path(root, "reports"))
+    saved = spark.read.parquet(paths["brand_report"])
     return sort_report(saved, "revenue", tie_keys="brand")
 
 

@@ -150,7 +150,7 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, job_dir: str | N
     """Counters since the stream began, kept across restarts by the checkpoint."""
     root = job_dir or new_job_dir(spark, "stream_running_totals")
     decoded = _decoded_stream(spark, message_topic(tables_dir))
-    frame = decoded.agg(F.count(F.lit(1)).alias("total_events"), *reports.funnel_counts())
+    frame = windows.running_totals(decoded)
     table = KeyedTable(join_path(root, "running_totals"), [])
     run_queries(spark, [StreamQuery("running_totals", frame, table.handler(), output_mode="complete")],
                 join_path(root, "checkpoints"))

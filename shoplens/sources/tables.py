@@ -59,7 +59,24 @@ def read_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CSV_LINE_SCHEMA.fields])
 
 
+def sql_query(ev: DataFrame, sql: str, view: str = "ecommerce_events") -> DataFrame:
+    """Register the events as a temporary view and answer SQL over it."""
+    ev.createOrReplaceTempView(view)
+    return ev.sparkSession.sql(sql)
+
+
+def write_reports(reports: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write each report to its own Parquet directory under ``root``, replacing earlier output."""
+    paths = {}
+    for name, df in reports.items():
+        paths[name] = join_path(root, name)
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
 __all__ = [
+    "sql_query",
+    "write_reports",
     "EVENT_COLUMNS",
     "normalize_events",
     "read_csv_lines",

@@ -1,12 +1,13 @@
 """Replay stored events as a stream, once, in event-time order and bounded batches.
 
-The rows are range-partitioned by event time into ranges in one job. The
-ranges are then fed to the stream folder one at a time, each written in
-parallel, and after each range the checkpointed query is run until the new
-files are consumed (``availableNow``). So every micro-batch holds exactly one
-range, ranges arrive oldest first, and a watermark shorter than the gap
-between ranges never drops a row of the replay. A stopped replay resumes from
-its checkpoint: ranges already fed are not read again.
+The rows are range-partitioned by event time into ranges in one job, each
+range in its own directory. One checkpointed query then reads a stream folder,
+and the ranges are moved into that folder oldest first, one directory rename
+at a time, waiting after each until the query has consumed it. A directory
+rename makes all files of a range visible at once (on HDFS and local file
+systems), so every micro-batch holds exactly one range and a watermark
+shorter than the gap between ranges never drops a row of the replay. A
+stopped replay resumes from its checkpoint with the ranges not yet moved.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import join_path
-from shoplens.streaming.pipeline import StreamQuery, run_queries
+from shoplens.streaming.pipeline import StreamQuery, start_query
 
 RANGE_COLUMN = "_replay_range"
 
@@ -67,6 +68,15 @@ def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) ->
     return ranges_path
 
 
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    jvm = spark._jvm
+    s_path, d_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(d_path.getParent())
+    if not fs.rename(s_path, d_path):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def replay(
     ev: DataFrame,
     stage_root: str,
@@ -81,11 +91,19 @@ def replay(
     spark = ev.sparkSession
     ranges_path = stage_ranges(ev, stage_root, time_col, replay_batches(ev, batches, rows_per_batch))
     stream_path = join_path(stage_root, "stream")
-    for r in _list_ranges(spark, ranges_path):
-        fed = join_path(stream_path, f"range={r:06d}")
-        if not _exists(spark, join_path(fed, "_SUCCESS")):
-            spark.read.schema(schema).parquet(join_path(ranges_path, f"{RANGE_COLUMN}={r}")).write.mode(
-                "overwrite"
-            ).parquet(fed)
-        frame = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path)
-        run_queries(spark, make_queries(frame), checkpoint_root)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(stream_path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
+    frame = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path)
+    started = [start_query(q, checkpoint_root, {"processingTime": "0 seconds"}) for q in make_queries(frame)]
+    try:
+        for r in _list_ranges(spark, ranges_path):
+            _rename(spark, join_path(ranges_path, f"{RANGE_COLUMN}={r}"), join_path(stream_path, f"range={r:06d}"))
+            for q in started:
+                q.processAllAvailable()
+    finally:
+        for q in started:
+            if q.isActive:
+                q.stop()
+    for q in started:
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
