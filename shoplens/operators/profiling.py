@@ -499,3 +499,24 @@ WHERE regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2
   AND try_strptime(event_time, '%Y-%m-%d %H:%M:%S %Z') IS NOT NULL
 ORDER BY try_strptime(event_time, '%Y-%m-%d %H:%M:%S %Z') LIMIT 5
 """
+
+_DESCRIBE_TEXT = (
+    "SELECT {i} AS pos, '{c}' AS column_name, count({c}) AS count,"
+    " avg(CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({c} AS DOUBLE) END) AS mean,"
+    " stddev_samp(CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST({c} AS DOUBLE) END) AS stddev,"
+    " min({c}) AS min, max({c}) AS max FROM shop_events"
+)
+_DESCRIBE_PRICE = (
+    "SELECT {i} AS pos, 'price' AS column_name, count(price) AS count,"
+    " avg(CASE WHEN NOT isnan(price) THEN price END) AS mean,"
+    " stddev_samp(CASE WHEN NOT isnan(price) THEN price END) AS stddev,"
+    " CAST(min(CASE WHEN NOT isnan(price) THEN price END) AS VARCHAR) AS min,"
+    " CAST(max(CASE WHEN NOT isnan(price) THEN price END) AS VARCHAR) AS max FROM shop_events"
+)
+DESCRIBE_COLUMNS_SQL = (
+    "SELECT column_name, count, mean, stddev, min, max FROM ("
+    + "\nUNION ALL ".join(
+        (_DESCRIBE_PRICE if c == "price" else _DESCRIBE_TEXT).format(c=c, i=i) for i, c in enumerate(_COLS)
+    )
+    + ") ORDER BY pos"
+)

@@ -377,3 +377,29 @@ SELECT price_range, event_count,
        CASE WHEN n = 0 THEN NULL ELSE sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100.0 END AS revenue_per_purchase
 FROM g, t ORDER BY o
 """
+
+BRAND_LEADERBOARD_SQL = f"""
+WITH b AS (
+  SELECT brand,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         coalesce({_MONEY_SUM.format(p="CASE WHEN event_type = 'purchase' THEN price END")}, 0.0) AS revenue,
+         {_MONEY_SUM.format(p='price')} AS total_value,
+         CAST(round(sum(CASE WHEN NOT isnan(price) THEN CAST(price AS DECIMAL(18,2)) END) * 100) AS BIGINT) AS cents,
+         {_MONEY_CNT.format(p='price')} AS n
+  FROM shop_events WHERE brand IS NOT NULL GROUP BY brand),
+m AS (
+  SELECT brand, revenue,
+         {_RATE.format(n='purchases', d='views')} AS view_to_purchase_rate,
+         total_value,
+         CASE WHEN n = 0 THEN NULL ELSE sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100.0 END AS avg_price
+  FROM b),
+l AS (
+  SELECT 1 AS o, 'revenue' AS metric, brand, revenue AS value FROM m
+  UNION ALL SELECT 2, 'view_to_purchase_rate', brand, view_to_purchase_rate FROM m
+  UNION ALL SELECT 3, 'total_value', brand, total_value FROM m
+  UNION ALL SELECT 4, 'avg_price', brand, avg_price FROM m),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY value DESC, brand ASC) AS rank
+      FROM l WHERE value IS NOT NULL)
+SELECT metric, CAST(rank AS INTEGER) AS rank, brand, value FROM r WHERE rank <= 3 ORDER BY o, rank
+"""

@@ -27,6 +27,7 @@ ORDERED = [
     (batch.price_stats_exact, P.PRICE_STATS_EXACT_SQL),
     (batch.describe_numeric, P.DESCRIBE_NUMERIC_SQL),
     (batch.dataset_overview, P.DATASET_OVERVIEW_SQL),
+    (batch.describe_columns, P.DESCRIBE_COLUMNS_SQL),
 ]
 UNORDERED = [
     (batch.duplicate_events, P.DUPLICATE_EVENTS_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (batch.session_metrics, R.SESSION_METRICS_SQL),
     (batch.category_conversion, R.CATEGORY_CONVERSION_SQL),
     (batch.price_band_conversion, R.PRICE_BAND_CONVERSION_SQL),
+    (batch.brand_leaderboard, R.BRAND_LEADERBOARD_SQL),
 ]
 
 
