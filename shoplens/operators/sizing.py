@@ -1,0 +1,21 @@
+"""Broadcast a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 30 MB of rows of a few hundred bytes: small enough to copy to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows, else ``(df, False)``.
+
+    The count is one extra job over the (usually filtered) side; beyond the
+    bound the caller's join falls back to a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False

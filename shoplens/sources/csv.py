@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.sizing import checked_broadcast
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 # Text that reads wholly as a plain decimal number.
@@ -43,7 +44,7 @@ def _record_schema(width: int = MAX_FIELDS) -> str:
     return ", ".join(f"f{i} STRING" for i in range(width))
 
 
-def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
+def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS, max_broadcast_files: int = 100_000) -> DataFrame:
     """Data lines of the exports as text fields named by each file's header.
 
     Output: ``file_name``, ``line_number`` and one text column per wanted
@@ -61,8 +62,9 @@ def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
         "file_name", "header", *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
     )
     data = cleaned.filter(F.col("line_number") > F.lit(1))
-    # One header row per file; the adaptive planner broadcasts it when it is
-    # small at run time and shuffles both sides by file otherwise.
+    # One header row per file: copied to every executor while the number of
+    # files is under the bound, else both sides are shuffled by file name.
+    headers, _ = checked_broadcast(headers, max_broadcast_files)
     joined = data.join(headers, "file_name")
     body = F.regexp_replace(F.col("text"), f"^{BOM}", "")
     kept = joined.filter((F.trim(F.col("text")) != F.lit("")) & (body != F.col("header")))
