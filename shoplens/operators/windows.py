@@ -93,6 +93,20 @@ def window_brand_users_approx(
     return g.select(*_bounds(), "brand", "event_count", F.coalesce("approx_users", F.lit(0)).cast("long").alias("approx_users"))
 
 
+def window_brand_funnel(ev: DataFrame, size: str = "1 hour", time_col: str = "event_timestamp") -> DataFrame:
+    """Brand funnel per window: views, carts, purchases, purchase revenue and view-to-purchase rate."""
+    from shoplens.functions import safe_rate
+
+    purchase_price = F.when(F.col("event_type") == F.lit(PURCHASE), F.col("price"))
+    g = ev.groupBy(F.window(time_col, size).alias("window"), "brand").agg(
+        *funnel_counts(), F.coalesce(money_sum(purchase_price), F.lit(0.0)).alias("revenue")
+    )
+    return g.select(
+        *_bounds(), "brand", "views", "carts", "purchases", "revenue",
+        safe_rate("purchases", "views").alias("view_to_purchase_rate"),
+    )
+
+
 def running_totals(messages: DataFrame) -> DataFrame:
     """Counts since the start: all rows, views, carts and purchases (a global aggregate)."""
     return messages.agg(F.count(F.lit(1)).alias("total_events"), *funnel_counts())
@@ -153,3 +167,15 @@ SELECT strftime(to_timestamp(ws), '%Y%m%d_%H%M%S') AS row_key,
        {_MONEY_SUM} AS total_value
 FROM w GROUP BY ws
 """
+
+HOURLY_BRAND_FUNNEL_SQL = _TIMED_SQL.replace("{size}", "3600") + f"""
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, brand,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(CAST(sum(CASE WHEN event_type = 'purchase' AND NOT isnan(price) THEN CAST(price AS DECIMAL(18,2)) END) AS DOUBLE), 0.0) AS revenue,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') = 0 THEN NULL
+            ELSE ((20000 * count(*) FILTER (WHERE event_type = 'purchase') + count(*) FILTER (WHERE event_type = 'view'))
+                  // (2 * count(*) FILTER (WHERE event_type = 'view'))) / 100.0 END AS view_to_purchase_rate
+FROM w GROUP BY ws, brand
+"""

@@ -193,6 +193,23 @@ def hourly_brand_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return windows.window_brand_users_approx(_timed(spark, tables_dir), "1 hour")
 
 
+def hourly_brand_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand funnel per hour of event time, for trend charts of the brand report."""
+    return windows.window_brand_funnel(_timed(spark, tables_dir), "1 hour")
+
+
+def event_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The whole data profile of the stored event table, written once as one long table of report rows."""
+    root = job_dir or new_job_dir(spark, "event_profile_report")
+    out = join_path(root, "profile")
+    profile = profiling.profile_dataset(_ev(spark, tables_dir))
+    try:
+        profiling.flatten_profile(profile).write.mode("overwrite").parquet(out)
+    finally:
+        profile["_input"].unpersist()
+    return spark.read.parquet(out).orderBy("report", "row")
+
+
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct event_time text with the instant of its first matching spelling."""
     from shoplens.functions import parse_time_multi

@@ -36,6 +36,7 @@ UNORDERED = [
     (batch.window_brand_metrics, W.WINDOW_BRAND_METRICS_SQL),
     (batch.window_category_metrics, W.WINDOW_CATEGORY_METRICS_SQL),
     (batch.event_counts_table, W.EVENT_COUNTS_TABLE_SQL),
+    (batch.hourly_brand_funnel, W.HOURLY_BRAND_FUNNEL_SQL),
 ]
 
 
@@ -99,3 +100,21 @@ def test_cardinality_approx_within_bound(spark, data_dir, scale):
             assert approx[c] == e
         else:
             assert abs(approx[c] - e) <= 0.1 * e
+
+
+def test_event_profile_holds_each_report(spark, data_dir):
+    import json
+    import tempfile
+
+    tables = os.path.join(data_dir, "sf0.001")
+    flat = batch.event_profile_report(spark, tables, job_dir=tempfile.mkdtemp(prefix="profile-"))
+    reports = {}
+    for r in flat.collect():
+        reports.setdefault(r["report"], []).append(json.loads(r["row"]))
+    nulls = {d["column_name"]: d["null_count"] for d in reports["null_counts"]}
+    assert nulls == {r[0]: r[1] for r in batch.null_counts(spark, tables).collect()}
+    assert reports["quality_score"][0]["total_cells"] == 9 * reports["dataset_overview"][0]["total_rows"]
+    assert len(reports["head_rows"]) == 5 and len(reports["sample_rows"]) <= 5
+    assert sorted(d["count"] for d in reports["price_histogram"]) == sorted(
+        r[1] for r in batch.price_histogram(spark, tables).collect()
+    )
