@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from shoplens.functions import (
     has_category,
     is_missing,
-    money_mean,
     price_band,
     price_band_order,
     safe_rate,
@@ -354,7 +353,6 @@ def flatten_profile(profile: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             df.select(
                 F.lit(name).alias("report"),
-                F.monotonically_increasing_id().alias("_id"),
                 F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
@@ -378,7 +376,6 @@ __all__ = [
     "event_type_distribution",
     "flatten_profile",
     "key_uniqueness",
-    "money_mean",
     "null_counts",
     "null_percentages",
     "price_histogram",

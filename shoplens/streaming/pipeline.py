@@ -62,10 +62,15 @@ def run_queries(spark: SparkSession, queries: list[StreamQuery], checkpoint_root
     try:
         for q in queries:
             started.append(start_query(q, checkpoint_root, trigger))
-        for s in started:
-            s.awaitTermination()
-            if s.exception() is not None:
-                raise RuntimeError(f"streaming query {s.name} failed: {s.exception()}")
+        running = list(started)
+        while running:
+            for s in list(running):
+                if not s.isActive:
+                    if s.exception() is not None:
+                        raise RuntimeError(f"streaming query {s.name} failed: {s.exception()}")
+                    running.remove(s)
+            if running:
+                running[0].awaitTermination(0.5)
     finally:
         for s in started:
             if s.isActive:
