@@ -77,7 +77,7 @@ def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_events(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the de-duplicated, time-parsed events as a Parquet table and return it."""
     path = out_path or join_path(new_job_dir(spark, "clean_events"), "clean_events")
-    transforms.clean_events(_ev(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    transforms.clean_events(_ev(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -204,7 +204,7 @@ def event_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | No
     out = join_path(root, "profile")
     profile = profiling.profile_dataset(_ev(spark, tables_dir))
     try:
-        profiling.flatten_profile(profile).write.mode("overwrite").parquet(out)
+        profiling.flatten_profile(profile).write.mode("errorifexists").parquet(out)
     finally:
         profile["_input"].unpersist()
     return spark.read.parquet(out).orderBy("report", "row")

@@ -17,7 +17,7 @@ EVENTS_VIEW = "ecommerce_events"
 
 def write_export_rows(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Parse the exports once, write the typed rows as Parquet at ``path`` and read them back."""
-    parse_export_lines(read_csv_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    parse_export_lines(read_csv_lines(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -59,5 +59,5 @@ def csv_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | None
     events = write_export_rows(spark, tables_dir, join_path(root, "events")).select(*EVENT_COLUMNS)
     profile = profiling.profile_dataset(events, persist=False)
     out = join_path(root, "profile")
-    profiling.flatten_profile(profile).write.mode("overwrite").parquet(out)
+    profiling.flatten_profile(profile).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("report", "row").orderBy("report", F.col("row"))

@@ -161,7 +161,7 @@ def publish_window_aggregates(spark: SparkSession, tables_dir: str, job_dir: str
                               out_topic: TopicSpec | None = None) -> DataFrame:
     """Send the event-type window rows to a second topic as keyed JSON messages."""
     root = job_dir or new_job_dir(spark, "publish_window_aggregates")
-    target = out_topic or TopicSpec.folder(join_path(root, "window-topic"), "shop-event-windows")
+    target = out_topic or TopicSpec.output_folder(join_path(root, "window-topic"), "shop-event-windows")
     frame = windows.window_event_counts(_windowed(_decoded_stream(spark, message_topic(tables_dir))), WINDOW)
 
     def _send(batch: DataFrame, epoch_id: int) -> None:
@@ -179,7 +179,7 @@ def event_replay_publish(spark: SparkSession, tables_dir: str, job_dir: str | No
     Rows without a readable event time are published last.
     """
     root = job_dir or new_job_dir(spark, "event_replay_publish")
-    target = out_topic or TopicSpec.folder(join_path(root, "topic"), "shop-events")
+    target = out_topic or TopicSpec.output_folder(join_path(root, "topic"), "shop-events")
     ev = read_events(spark, tables_dir).withColumn("_order_ts", parse_time_multi("event_time"))
 
     def _send(batch: DataFrame, epoch_id: int) -> None:

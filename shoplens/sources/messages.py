@@ -35,13 +35,19 @@ SAFE_PRODUCER_OPTIONS = {
 
 @dataclass(frozen=True)
 class TopicSpec:
-    """Where a topic lives: ``kafka`` (servers and topic) or ``parquet`` (a folder)."""
+    """Where a topic lives: ``kafka`` (servers and topic) or ``parquet`` (a folder).
+
+    A folder topic is either ``plain`` (Parquet files of topic records, e.g. a
+    stored topic) or ``epochs`` (written by ``publish``, one attempt folder per
+    micro-batch write, read back as the newest committed attempt per batch).
+    """
 
     name: str
     format: str = "parquet"
     path: str | None = None
     servers: str | None = None
     options: dict = field(default_factory=dict)
+    layout: str = "plain"
 
     @staticmethod
     def kafka(servers: str, topic: str, **options) -> "TopicSpec":
@@ -52,6 +58,10 @@ class TopicSpec:
         opts = {"pathGlobFilter": glob} if glob else {}
         return TopicSpec(name=topic, format="parquet", path=path, options=opts)
 
+    @staticmethod
+    def output_folder(path: str, topic: str) -> "TopicSpec":
+        return TopicSpec(name=topic, format="parquet", path=path, layout="epochs")
+
 
 def decode_price(text: Column) -> Column:
     """Price from its JSON text: a number, a string holding a plain decimal, or bare NaN; else NULL."""
@@ -147,15 +157,22 @@ def topic_batch(spark: SparkSession, spec: TopicSpec) -> DataFrame:
         opts = kafka_reader_options(spec, "earliest")
         opts["endingOffsets"] = "latest"
         return spark.read.format("kafka").options(**opts).load()
+    if spec.layout == "epochs":
+        from shoplens.streaming.epochs import read_epochs
+
+        df = read_epochs(spark, spec.path)
+        if df is None:
+            return spark.createDataFrame([], TOPIC_SCHEMA)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMA.fields])
     return spark.read.schema(TOPIC_SCHEMA).options(**spec.options).parquet(spec.path)
 
 
 def publish(messages: DataFrame, spec: TopicSpec, epoch_id: int | None = None) -> None:
     """Publish keyed messages (``key``, ``value``) to a topic.
 
-    To a folder topic, each call writes one batch directory; a batch with an
-    epoch id replaces that epoch's directory, so a replayed micro-batch is not
-    published twice.
+    To a folder topic, each call writes a new attempt folder of its epoch; a
+    reader takes the newest committed attempt per epoch, so a replayed
+    micro-batch is not read twice and nothing is deleted.
     """
     if spec.format == "kafka":
         messages.select("key", "value").write.format("kafka").options(**kafka_writer_options(spec)).save()
@@ -169,8 +186,12 @@ def publish(messages: DataFrame, spec: TopicSpec, epoch_id: int | None = None) -
         F.current_timestamp().alias("timestamp"),
         F.lit(0).cast("int").alias("timestampType"),
     )
-    batch = "batch=initial" if epoch_id is None else f"epoch={epoch_id:012d}"
-    stamped.write.mode("overwrite").parquet(f"{spec.path.rstrip('/')}/{batch}")
+    if spec.layout != "epochs":
+        raise ValueError("publish to a folder topic made with TopicSpec.output_folder")
+    from shoplens.streaming.epochs import write_epoch
+
+    epoch = 0 if epoch_id is None else epoch_id
+    write_epoch(stamped, spec.path, epoch // 1000, epoch)
 
 
 __all__ = [

@@ -66,11 +66,15 @@ def sql_query(ev: DataFrame, sql: str, view: str = "ecommerce_events") -> DataFr
 
 
 def write_reports(reports: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each report to its own Parquet directory under ``root``, replacing earlier output."""
+    """Write each report to its own new Parquet directory under ``root``.
+
+    Existing output is never removed: a run that should replace earlier
+    reports writes under a new ``root`` and readers move to it.
+    """
     paths = {}
     for name, df in reports.items():
         paths[name] = join_path(root, name)
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 

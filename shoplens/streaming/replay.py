@@ -61,7 +61,7 @@ def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) ->
     (
         ev.repartitionByRange(batches, order)
         .withColumn(RANGE_COLUMN, F.spark_partition_id())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(RANGE_COLUMN)
         .parquet(ranges_path)
     )
