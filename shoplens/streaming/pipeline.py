@@ -39,8 +39,25 @@ class StreamQuery:
     sink_path: str | None = None
 
 
-def start_query(q: StreamQuery, checkpoint_root: str, trigger: dict | None = None):
-    """Start one query with its stable name and checkpoint."""
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Default number of state partitions: the cluster's task slots."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def start_query(q: StreamQuery, checkpoint_root: str, trigger: dict | None = None, partitions: int | None = None):
+    """Start one query with its stable name and checkpoint.
+
+    Stateful operators keep as many state partitions as there are shuffle
+    partitions when the query first starts (the checkpoint records the
+    number), and adaptive execution does not coalesce them, so the count is
+    set for the start of this query only, from ``partitions`` or the cluster's
+    task slots.
+    """
+    spark = q.frame.sparkSession
+    parts = partitions or state_partitions(spark)
     w = (
         q.frame.writeStream.queryName(q.name)
         .outputMode(q.output_mode)
@@ -53,7 +70,12 @@ def start_query(q: StreamQuery, checkpoint_root: str, trigger: dict | None = Non
         w = w.format("console").option("truncate", "false")
     else:
         w = w.format(q.sink_format or "parquet").option("path", q.sink_path)
-    return w.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def run_queries(spark: SparkSession, queries: list[StreamQuery], checkpoint_root: str, trigger: dict | None = None) -> None:
