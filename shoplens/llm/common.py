@@ -47,3 +47,13 @@ def let_workers_import(spark: SparkSession) -> None:
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The stored table ``name`` of the folder ``tables``."""
     return spark.read.parquet(table_path(tables, name))
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """Return whole rows of ``docs`` by the rule of one_row_per_document, a NULL text becoming empty."""
+    named = docs.where("doc_id is not null").withColumn("text", F.coalesce("text", F.lit("")))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return named
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return named.groupBy("doc_id").agg(F.max_by(whole, "text").alias("row")).select("row.*")
