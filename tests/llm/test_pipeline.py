@@ -21,7 +21,9 @@ def test_stages_take_effect(spark, tmp_path):
         ids = [r.doc_id for r in docs.select("doc_id").collect()]
         assert len(ids) == len(set(ids))
         assert 5000 in ids and 5003 not in ids
-    assert not {5001, 5002} & set(ids)
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert 5001 not in left
+    assert left[5002] == ""  # its only line is that of an earlier document
     assert run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(ids)
 
 
