@@ -1,8 +1,9 @@
 """Money sums, exact half-up rates, missing-value tests and price bands.
 
-Money is summed as decimal(18,2), so totals are exact and do not depend on
-row order; rounded ratios are computed in integers, so that half-way cases
-round up exactly as decimal arithmetic would.
+Money is summed as decimal(18,2), so totals are exact and do not depend on row
+order. A group with a price that this type can't hold (from 1e16 up, infinite,
+or finer than a cent) is summed as doubles instead, so that no price is lost.
+Rounded ratios are computed in whole numbers, so half-way cases round up.
 """
 
 from __future__ import annotations
@@ -39,46 +40,49 @@ def usable_price(c="price") -> Column:
 
 
 def money(c="price") -> Column:
-    """A usable price as decimal(18,2); NULL when missing or out of range."""
-    return usable_price(c).try_cast(MONEY)
+    """A usable price as decimal(18,2); NULL when missing or not a whole number of cents in range."""
+    m = usable_price(c).try_cast(MONEY)
+    return F.when(m.cast("double") == usable_price(c), m)
+
+
+def _all_exact(c) -> Column:
+    return F.count(money(c)) == F.count(usable_price(c))
 
 
 def money_sum(c="price") -> Column:
-    """Exact sum of usable prices as a double; NULL when none is usable."""
-    return F.sum(money(c)).cast("double")
+    """Sum of usable prices as a double, exact where all are money; NULL when none is usable."""
+    return F.when(_all_exact(c), F.sum(money(c)).cast("double")).otherwise(F.sum(usable_price(c)))
 
 
 def money_mean(c="price") -> Column:
-    """Mean of usable prices (exact sum over their count) as a double."""
-    m = money(c)
-    return (F.sum(m) / F.count(m)).cast("double")
+    """Mean of usable prices (their sum over their count); NULL when none is usable."""
+    return money_sum(c) / F.nullif(F.count(usable_price(c)), F.lit(0))
 
 
 def half_up_quotient(num, den, scale: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals.
 
-    Both operands are integral; the rounding is done with integer division, so
-    it is exact. NULL when ``den`` is 0 or NULL.
+    Both operands are integral, of up to 31 and 20 digits. The remainder is taken off before dividing, so the
+    rounding is exact. NULL when ``den`` is 0 or NULL.
     """
-    num, den = _col(num).cast("long"), _col(den).cast("long")
+    num, den = _col(num).cast("decimal(31,0)"), _col(den).cast("decimal(20,0)")
     factor = 10**scale
-    mag = F.call_function(
-        "div", F.abs(num) * F.lit(2 * factor) + F.abs(den), F.abs(den) * F.lit(2)
-    )
+    whole, parts = F.abs(num) * F.lit(2 * factor) + F.abs(den), F.nullif(F.abs(den) * F.lit(2), F.lit(0))
+    mag = (whole - whole % parts) / parts
     sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
     return F.when(den != 0, (sign * mag).cast("double") / F.lit(float(factor)))
 
 
 def safe_rate(num, den, scale: int = 2) -> Column:
     """Percentage ``100 * num / den``, rounded half up; NULL on a zero denominator."""
-    return half_up_quotient(_col(num).cast("long") * F.lit(100), den, scale)
+    return half_up_quotient(_col(num).cast("decimal(20,0)") * F.lit(100), den, scale)
 
 
 def money_mean_rounded(c="price", scale: int = 2) -> Column:
     """Mean of usable prices rounded half up to ``scale`` decimals; NULL when none."""
     m = money(c)
-    cents = (F.sum(m) * F.lit(100)).cast("long")
-    return half_up_quotient(cents, F.count(m) * F.lit(100), scale)
+    exact = half_up_quotient(F.sum(m) * F.lit(100), F.count(m) * F.lit(100), scale)
+    return F.when(_all_exact(c), exact).otherwise(F.round(money_mean(c), scale))
 
 
 def price_band(c="price", edges=PRICE_BAND_EDGES) -> Column:

@@ -75,7 +75,8 @@ def _plain_text(d: Column) -> Column:
     dec = F.regexp_replace(
         F.regexp_replace(d.try_cast(T.DecimalType(38, 18)).cast("string"), r"0+$", ""), r"\.$", ".0"
     )
-    return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), dec).otherwise(s)
+    large = F.concat(d.try_cast(T.DecimalType(38, 0)).cast("string"), F.lit(".0"))
+    return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), F.coalesce(dec, large, s)).otherwise(s)
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
@@ -238,8 +239,9 @@ def _distinct_table(df: DataFrame, columns, exact: bool, name: str, lg_k: int) -
             aggs.append(F.count_distinct(col).alias(f"_d{i}"))
         else:
             # DataSketches HLL counts exactly while few values are seen and
-            # estimates within about 1% (lg_k = 14) beyond that.
-            aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col.cast("string"), lg_k)), F.lit(0)).alias(f"_d{i}"))
+            # estimates within about 1% (lg_k = 14) beyond that. They skip empty
+            # text, so each value is counted with a character before it.
+            aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_k)), F.lit(0)).alias(f"_d{i}"))
     r = df.agg(*aggs)
     out = []
     for i in range(len(columns)):
@@ -345,7 +347,7 @@ def profile_dataset(ev: DataFrame, seed: int = 42, persist: bool = True) -> dict
 
 
 def flatten_profile(profile: dict[str, DataFrame]) -> DataFrame:
-    """All reports of a profile as one long table: report, row number and the row as JSON."""
+    """All reports of a profile as one long table: report, position (rising in the report's order) and the row as JSON."""
     parts = []
     for name, df in profile.items():
         if name.startswith("_"):
@@ -353,13 +355,14 @@ def flatten_profile(profile: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             df.select(
                 F.lit(name).alias("report"),
+                F.monotonically_increasing_id().alias("position"),
                 F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("report", "row")
+    return out.select("report", "position", "row")
 
 
 __all__ = [

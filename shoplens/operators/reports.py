@@ -202,6 +202,27 @@ def price_band_conversion(ev: DataFrame) -> DataFrame:
 LEADERBOARD_METRICS = ("revenue", "view_to_purchase_rate", "total_value", "avg_price")
 
 
+def session_funnel(ev: DataFrame, time_col: str = "event_timestamp") -> DataFrame:
+    """Per session, whether a view was followed by a cart and that by a purchase, equal times included.
+
+    Events without a readable time reach no stage. Each percentage is the share of all sessions that reach the stage.
+    """
+    own = Window.partitionBy("user_session")
+    first = lambda kind, since=None: F.min(
+        F.when((F.col("event_type") == kind) & (F.lit(True) if since is None else F.col(time_col) >= F.col(since)), F.col(time_col))
+    )
+    timed = ev.where("user_session is not null").select("user_session", "event_type", time_col)
+    timed = timed.withColumn("_view", first(VIEW).over(own)).withColumn("_cart", first(CART, "_view").over(own))
+    flags = timed.groupBy("user_session").agg(
+        F.max("_view").isNotNull().alias("viewed"),
+        F.max("_cart").isNotNull().alias("carted"),
+        first(PURCHASE, "_cart").isNotNull().alias("purchased"),
+    )
+    stages = ("viewed", "carted", "purchased")
+    shares = flags.select(F.struct(*[safe_rate(F.count_if(F.col(c)), F.count("*")).alias(f"{c}_pct") for c in stages])).scalar()
+    return flags.withColumn("_shares", shares).select("user_session", *stages, "_shares.*")
+
+
 def brand_leaderboard(ev: DataFrame, k: int = 3, metrics=LEADERBOARD_METRICS) -> DataFrame:
     """Top k named brands for each metric, rank 1..k, ties by brand ascending.
 

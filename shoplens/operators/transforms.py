@@ -52,9 +52,14 @@ def head_rows(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in _keys(order_by)]).limit(n)
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, n: int = 5, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample without replacement, capped at n rows; the same seed gives the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).limit(n)
+def sample_rows(df: DataFrame, fraction: float = 0.01, n: int = 5, seed: int | None = None, keys=None) -> DataFrame:
+    """Bernoulli sample without replacement, capped at n rows; the same seed gives the same rows.
+
+    A hash of the seed and ``keys`` decides on each row. Without keys all columns count, and equal rows are taken or left together.
+    """
+    draw = F.xxhash64(F.lit(seed or 0), *[F.col(c) for c in keys or df.columns])
+    drawn = df.withColumn("_draw", draw).where(F.col("_draw") < F.lit(int(-(2**63) + fraction * 2**64)))
+    return drawn.orderBy("_draw").limit(n).drop("_draw")
 
 
 def event_preview(ev: DataFrame, n: int = 5) -> DataFrame:

@@ -88,7 +88,7 @@ def window_brand_users_approx(
     """
     g = ev.groupBy(F.window(time_col, size).alias("window"), "brand").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k)).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_k)).alias("approx_users"),
     )
     return g.select(*_bounds(), "brand", "event_count", F.coalesce("approx_users", F.lit(0)).cast("long").alias("approx_users"))
 

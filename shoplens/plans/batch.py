@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import profiling, reports, transforms, windows
 from shoplens.session import join_path, new_job_dir
-from shoplens.sources.tables import read_events
+from shoplens.sources.tables import EVENTS_TABLE, normalize_events, read_events, table_path
 
 
 def _ev(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,15 @@ def event_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_events(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    return transforms.sample_rows(_ev(spark, tables_dir), 0.01, 5, seed)
+    """Five random events; a row's file and place decide, so that one seed gives one sample however the scan is split."""
+    stored = spark.read.parquet(table_path(tables_dir, EVENTS_TABLE))
+    placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return normalize_events(transforms.sample_rows(placed, 0.01, 5, seed, ["_file", "_row"]))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each session got from view to cart to purchase, and the share of sessions at each stage."""
+    return reports.session_funnel(transforms.with_event_time(_ev(spark, tables_dir)))
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +215,7 @@ def event_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | No
         profiling.flatten_profile(profile).write.mode("errorifexists").parquet(out)
     finally:
         profile["_input"].unpersist()
-    return spark.read.parquet(out).orderBy("report", "row")
+    return spark.read.parquet(out).orderBy("report", "position")
 
 
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

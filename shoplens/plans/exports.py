@@ -60,4 +60,4 @@ def csv_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | None
     profile = profiling.profile_dataset(events, persist=False)
     out = join_path(root, "profile")
     profiling.flatten_profile(profile).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("report", "row").orderBy("report", F.col("row"))
+    return spark.read.parquet(out).orderBy("report", "position")

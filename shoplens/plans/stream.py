@@ -165,14 +165,14 @@ def publish_window_aggregates(spark: SparkSession, tables_dir: str, job_dir: str
     frame = windows.window_event_counts(_windowed(_decoded_stream(spark, message_topic(tables_dir))), WINDOW)
 
     def _send(batch: DataFrame, epoch_id: int) -> None:
-        publish(encode_rows(batch, "event_type"), target, epoch_id)
+        publish(encode_rows(batch.orderBy("window_start"), "event_type"), target, epoch_id)
 
     run_queries(spark, [StreamQuery("window_publisher", frame, _send)], join_path(root, "checkpoints"))
-    return message_text(topic_batch(spark, target))
+    return message_text(topic_batch(spark, target).orderBy("partition", "offset"))
 
 
 def event_replay_publish(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
-                         out_topic: TopicSpec | None = None, batches: int | None = 8,
+                         out_topic: TopicSpec | None = None, batches: int | None = None,
                          rows_per_batch: int | None = None) -> DataFrame:
     """Publish stored events once to the topic, in event-time order, one bounded batch at a time.
 
@@ -183,18 +183,18 @@ def event_replay_publish(spark: SparkSession, tables_dir: str, job_dir: str | No
     ev = read_events(spark, tables_dir).withColumn("_order_ts", parse_time_multi("event_time"))
 
     def _send(batch: DataFrame, epoch_id: int) -> None:
-        publish(encode_events(batch), target, epoch_id)
+        publish(encode_events(batch.orderBy(F.col("_order_ts").asc_nulls_last())), target, epoch_id)
 
     def _queries(frame: DataFrame) -> list[StreamQuery]:
         return [StreamQuery("event_publisher", frame, _send, output_mode="append")]
 
     replay(ev, join_path(root, "stage"), "_order_ts", _with_field(EVENT_SCHEMA, "_order_ts"), _queries,
            join_path(root, "checkpoints"), batches, rows_per_batch)
-    return message_text(topic_batch(spark, target))
+    return message_text(topic_batch(spark, target).orderBy("partition", "offset"))
 
 
 def replay_backfill_windows(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
-                            batches: int | None = 8, rows_per_batch: int | None = None) -> DataFrame:
+                            batches: int | None = None, rows_per_batch: int | None = None) -> DataFrame:
     """Feed stored events through the 2-second window stream once, in event-time order."""
     root = job_dir or new_job_dir(spark, "replay_backfill_windows")
     ev = read_events(spark, tables_dir).withColumn("event_timestamp", parse_event_time("event_time"))

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.sizing import checked_broadcast
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 # Text that reads wholly as a plain decimal number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Widest record read; fields beyond it are ignored, like any field the header does not name.
-MAX_FIELDS = 16
 BOM = "﻿"
 # RFC 4180 quoting: a quote inside a quoted field is written twice.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -40,17 +37,18 @@ def decimal_or_null(text) -> F.Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def _record_schema(width: int = MAX_FIELDS) -> str:
+def _record_schema(width: int) -> str:
     return ", ".join(f"f{i} STRING" for i in range(width))
 
 
-def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS, max_broadcast_files: int = 100_000) -> DataFrame:
+def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     """Data lines of the exports as text fields named by each file's header.
 
     Output: ``file_name``, ``line_number`` and one text column per wanted
     column; a column the header lacks is NULL, as is an empty field. Blank
     lines and repeated header lines are dropped; a trailing carriage return
-    and a leading byte-order mark are removed.
+    and a leading byte-order mark are removed. The widest header sets how many
+    fields are read, by a small job over the header lines.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     cleaned = lines.select("file_name", "line_number", text.alias("text"))
@@ -58,13 +56,11 @@ def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS, max_broadcast_fi
         "file_name", F.regexp_replace(F.col("text"), f"^{BOM}", "").alias("header")
     )
     names = F.split(F.col("header"), ",")
+    width = headers.select(F.max(F.size(names))).first()[0] or len(columns)
     headers = headers.select(
         "file_name", "header", *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
     )
     data = cleaned.filter(F.col("line_number") > F.lit(1))
-    # One header row per file: copied to every executor while the number of
-    # files is under the bound, else both sides are shuffled by file name.
-    headers, _ = checked_broadcast(headers, max_broadcast_files)
     joined = data.join(headers, "file_name")
     body = F.regexp_replace(F.col("text"), f"^{BOM}", "")
     kept = joined.filter((F.trim(F.col("text")) != F.lit("")) & (body != F.col("header")))
@@ -72,13 +68,13 @@ def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS, max_broadcast_fi
         "file_name",
         "line_number",
         *[f"_pos_{c}" for c in columns],
-        F.from_csv(F.col("text"), _record_schema(), CSV_OPTIONS).alias("_r"),
+        F.from_csv(F.col("text"), _record_schema(width), CSV_OPTIONS).alias("_r"),
     )
-    fields = F.array(*[F.col(f"_r.f{i}") for i in range(MAX_FIELDS)])
+    fields = F.array(*[F.col(f"_r.f{i}") for i in range(width)])
     out = []
     for c in columns:
         pos = F.col(f"_pos_{c}")
-        value = F.when((pos > 0) & (pos <= F.lit(MAX_FIELDS)), F.element_at(fields, pos))
+        value = F.when(pos > 0, F.element_at(fields, pos))
         out.append(F.nullif(value, F.lit("")).alias(c))
     return rec.select("file_name", "line_number", *out)
 

@@ -63,10 +63,17 @@ class TopicSpec:
         return TopicSpec(name=topic, format="parquet", path=path, layout="epochs")
 
 
-def decode_price(text: Column) -> Column:
-    """Price from its JSON text: a number, a string holding a plain decimal, or bare NaN; else NULL."""
+def decode_price(text: Column, value: Column | None = None) -> Column:
+    """Price from its JSON text: a number, a string holding a plain decimal, or bare NaN; else NULL.
+
+    A number and a string have the same text. One with an exponent counts only as a number, which
+    ``value``, the whole JSON object, tells.
+    """
+    number = text.try_cast("double")
+    if value is not None:
+        number = F.when(text.rlike("[eE]"), F.from_json(value, "price double")["price"]).otherwise(number)
     return (
-        F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))
+        F.when(text.rlike(JSON_NUMBER), number)
         .when(text == F.lit(BARE_NAN), F.lit(float("nan")))
     )
 
@@ -80,7 +87,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     d = F.from_json(F.col("value").cast("string"), MESSAGE_TEXT_SCHEMA)
     fields = [
-        (decode_price(d[c]) if c == "price" else d[c]).alias(c) for c in MESSAGE_FIELDS
+        (decode_price(d[c], F.col("value").cast("string")) if c == "price" else d[c]).alias(c) for c in MESSAGE_FIELDS
     ]
     return messages.select(
         F.col("partition"),
@@ -142,10 +149,16 @@ def kafka_writer_options(spec: TopicSpec) -> dict:
 
 
 def topic_stream(spark: SparkSession, spec: TopicSpec, starting: str = "earliest", files_per_batch: int | None = None) -> DataFrame:
-    """Subscribe to a topic as a stream of topic records."""
+    """Subscribe to a topic as a stream of topic records.
+
+    A backlog is taken in micro-batches of bounded size (ten million Kafka records, or a gigabyte of files, unless the
+    topic's options say otherwise), so that watermarks advance and state stays small.
+    """
     if spec.format == "kafka":
-        return spark.readStream.format("kafka").options(**kafka_reader_options(spec, starting)).load()
-    reader = spark.readStream.schema(TOPIC_SCHEMA).options(**spec.options)
+        options = {"maxOffsetsPerTrigger": "10000000"} | kafka_reader_options(spec, starting)
+        return spark.readStream.format("kafka").options(**options).load()
+    limit = {} if files_per_batch else {"maxBytesPerTrigger": str(1 << 30)}
+    reader = spark.readStream.schema(TOPIC_SCHEMA).options(**(limit | spec.options))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(spec.path)
@@ -177,12 +190,16 @@ def publish(messages: DataFrame, spec: TopicSpec, epoch_id: int | None = None) -
     if spec.format == "kafka":
         messages.select("key", "value").write.format("kafka").options(**kafka_writer_options(spec)).save()
         return
-    stamped = messages.select(
+    epoch = 0 if epoch_id is None else epoch_id
+    # Offsets rise with the micro-batch, the task and the row: up to 512 tasks of a billion rows in each batch.
+    row = F.monotonically_increasing_id()
+    offset = F.lit(epoch * (1 << 39)) + F.shiftright(row, 33) * F.lit(1 << 30) + row % F.lit(1 << 33)
+    stamped = messages.coalesce(512).select(
         "key",
         "value",
         F.lit(spec.name).alias("topic"),
         F.lit(0).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).cast("int").alias("timestampType"),
     )
@@ -190,7 +207,6 @@ def publish(messages: DataFrame, spec: TopicSpec, epoch_id: int | None = None) -
         raise ValueError("publish to a folder topic made with TopicSpec.output_folder")
     from shoplens.streaming.epochs import write_epoch
 
-    epoch = 0 if epoch_id is None else epoch_id
     write_epoch(stamped, spec.path, epoch // 1000, epoch)
 
 

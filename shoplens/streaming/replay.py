@@ -23,6 +23,9 @@ from shoplens.session import join_path
 from shoplens.streaming.pipeline import StreamQuery, start_query
 
 RANGE_COLUMN = "_replay_range"
+TASKS_PER_RANGE = 8
+#: Rows in a micro-batch unless the caller says otherwise.
+ROWS_PER_BATCH = 1_000_000
 
 
 def _list_ranges(spark: SparkSession, path: str) -> list[int]:
@@ -47,20 +50,23 @@ def replay_batches(ev: DataFrame, batches: int | None, rows_per_batch: int | Non
     """Number of ranges: given, or enough for ``rows_per_batch`` rows each (one count of the input)."""
     if batches:
         return batches
-    if not rows_per_batch:
-        raise ValueError("give batches or rows_per_batch")
-    return max(1, math.ceil(ev.count() / rows_per_batch))
+    return max(1, math.ceil(ev.count() / (rows_per_batch or ROWS_PER_BATCH)))
 
 
 def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) -> str:
-    """Write rows into ``batches`` time ranges (one directory each); NULL times go last."""
-    ranges_path = join_path(stage_root, "ranges")
-    if _exists(ev.sparkSession, join_path(ranges_path, "_SUCCESS")):
-        return ranges_path
-    order = F.col(time_col).asc_nulls_last()
+    """Write rows into ``batches`` time ranges (one directory each); NULL times go last.
+
+    Several tasks write each range. A run that finds a complete staging uses it; one that was stopped
+    midway is left aside and staged anew in a folder of its own.
+    """
+    spark, attempt = ev.sparkSession, 0
+    while _exists(spark, ranges_path := join_path(stage_root, f"ranges-{attempt}")):
+        if _exists(spark, join_path(ranges_path, "_SUCCESS")):
+            return ranges_path
+        attempt += 1
     (
-        ev.repartitionByRange(batches, order)
-        .withColumn(RANGE_COLUMN, F.spark_partition_id())
+        ev.repartitionByRange(batches * TASKS_PER_RANGE, F.col(time_col).asc_nulls_last(), F.xxhash64(*ev.columns))
+        .withColumn(RANGE_COLUMN, F.floor(F.spark_partition_id() / TASKS_PER_RANGE).cast("int"))
         .write.mode("errorifexists")
         .partitionBy(RANGE_COLUMN)
         .parquet(ranges_path)
@@ -84,7 +90,7 @@ def replay(
     schema: T.StructType,
     make_queries: Callable[[DataFrame], list[StreamQuery]],
     checkpoint_root: str,
-    batches: int | None = 8,
+    batches: int | None = None,
     rows_per_batch: int | None = None,
 ) -> None:
     """Feed ``ev`` through the queries ``make_queries`` builds, one time range per micro-batch."""
