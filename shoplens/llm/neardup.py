@@ -157,7 +157,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     copies = kept(named.where("doc_id <> first"), "equal-sets")
     single = signed.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band"))
     lead = single.select("doc_id", F.first("doc_id").over(Window.partitionBy("band").orderBy("doc_id")).alias("b"))
-    family = components(lead.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
+    # A document links to its smallest lead, and so do its other leads: many share these, so few links are left.
+    leads = lead.groupBy("doc_id").agg(F.min("b").alias("b"), F.collect_set("b").alias("leads"))
+    family = components(leads.select(F.explode(F.array_append("leads", F.col("doc_id"))).alias("a"), "b"))
 
     sizes = family.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
