@@ -6,6 +6,7 @@ import heapq
 import json
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,7 @@ class Codec:
         self.added = {t: np.array([i], "<i4").tobytes() for t, i in added.items()} if special else {}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, list[int]] = {}
 
     def word(self, word: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until no pair has a rule."""
@@ -127,10 +129,18 @@ class Codec:
         return out
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = [i for word in SPLIT.findall(chunk) for i in self.word(word.encode())]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        packed = np.array(ids, "<i4").tobytes()
+        ids: list[int] = []
+        for word in SPLIT.findall(chunk):
+            own = self.words.get(word)
+            if own is None:
+                own = self.word(word.encode())
+                if len(word) <= SHORT:
+                    self.words[word] = own
+            ids += own
+        for held in (self.known, self.words):
+            if len(held) >= REMEMBERED:
+                held.clear()
+        packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(chunk) <= SHORT:
             self.known[chunk] = packed
         return packed
