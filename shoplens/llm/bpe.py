@@ -60,10 +60,14 @@ class Codec:
         raw = lambda s: bytes(bytes_of[c] for c in s)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items() if t not in added}
-        self.rules: dict[tuple[bytes, bytes], int] = {}
+        #: Rank of the rule for two adjacent tokens, by their ids, and the token that each rule makes.
+        self.rules: dict[int, int] = {}
+        self.made: list[int] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.rules.setdefault((raw(left), raw(right)), rank)
+            left, right = map(raw, pair.split(" ") if isinstance(pair, str) else pair)
+            self.rules.setdefault(self.ids[left] << 32 | self.ids[right], rank)
+            self.made.append(self.ids[left + right])
+        self.single = [self.ids[bytes([b])] for b in range(256)]
         tokens = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in added.items()}
         content = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.lengths = np.array([len(t) for t in content])
@@ -76,47 +80,46 @@ class Codec:
 
     def word(self, word: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until no pair has a rule."""
-        if word in self.ids and len(word) == 1:
-            return [self.ids[word]]
-        return self._scan(word) if len(word) <= SHORT else self._heap(word)
-
-    def _scan(self, word: bytes) -> list[int]:
-        """Hold the part boundaries and the rank of each adjacent pair in two short lists."""
-        rank_of = self.rules.get
-        cuts = list(range(len(word) + 1))
-        ranks = [rank_of((word[i : i + 1], word[i + 1 : i + 2]), _NONE) for i in range(len(word) - 1)]
+        parts = [self.single[b] for b in word]
+        return self._scan(parts) if len(parts) <= SHORT else self._heap(parts)
+
+    def _scan(self, parts: list[int]) -> list[int]:
+        """Hold the parts of a word and the rank at each boundary between them in two short lists."""
+        rank_of, made = self.rules.get, self.made
+        ranks = [rank_of(a << 32 | b, _NONE) for a, b in zip(parts, parts[1:])]
         while ranks:
             low = min(ranks)
             if low == _NONE:
                 break
             i = ranks.index(low)
-            del cuts[i + 1], ranks[i]
+            parts[i] = own = made[low]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_of((word[cuts[i - 1] : cuts[i]], word[cuts[i] : cuts[i + 1]]), _NONE)
+                ranks[i - 1] = rank_of(parts[i - 1] << 32 | own, _NONE)
             if i < len(ranks):
-                ranks[i] = rank_of((word[cuts[i] : cuts[i + 1]], word[cuts[i + 1] : cuts[i + 2]]), _NONE)
-        return [self.ids[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+                ranks[i] = rank_of(own << 32 | parts[i + 1], _NONE)
+        return parts
 
-    def _heap(self, word: bytes) -> list[int]:
+    def _heap(self, parts: list[int]) -> list[int]:
         """The same merges for a long word: pairs wait in a heap, parts in a linked list."""
-        n = len(word)
+        n = len(parts)
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))
         waiting: list[tuple[int, int, int, int]] = []
 
         def offer(a: int) -> None:
             b = end[a]
             if b < n:
-                rank = self.rules.get((word[a:b], word[b : end[b]]))
+                rank = self.rules.get(parts[a] << 32 | parts[b])
                 if rank is not None:
                     heapq.heappush(waiting, (rank, a, b, end[b]))
 
         for i in range(n - 1):
             offer(i)
         while waiting:
-            _, a, b, c = heapq.heappop(waiting)
+            rank, a, b, c = heapq.heappop(waiting)
             if end[a] != b or end[b] != c:
                 continue
-            end[a], end[b] = c, -1
+            parts[a], end[a], end[b] = self.made[rank], c, -1
             if c < n:
                 before[c] = a
             offer(a)
@@ -124,7 +127,7 @@ class Codec:
                 offer(before[a])
         out, a = [], 0
         while a < n:
-            out.append(self.ids[word[a : end[a]]])
+            out.append(parts[a])
             a = end[a]
         return out
 

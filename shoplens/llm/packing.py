@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.llm.bpe import Codec, vocabulary
+from shoplens.llm.bpe import vocabulary
 from shoplens.llm.common import kept, let_workers_import, one_row_per_document, table
 from shoplens.llm.texts import pieces
+from shoplens.llm.tokens import encoder
 
 #: Pieces that one task packs together. The waste at its end, a few sequences, is small against their number.
 BLOCK = 25_000
@@ -29,7 +30,7 @@ def token_pieces(docs: DataFrame, path: str, longest: int = 2048, end: int = 0)
     last = np.array([end], "<i4").tobytes()
 
     def run(batches):
-        codec = Codec.of(path)
+        codec = encoder(path)
         for batch in (p for b in batches for p in pieces(b)):
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.bpe import Codec, decode, encode, vocabulary
 from shoplens.llm.packing import best_fit, pack, token_pieces
+from shoplens.llm.tokens import encoder
 from tests.llm.rows import COLUMNS, corpus
 
 ODD = ["", " ", "  a", "a  b \n c", "it's they'll", "x" * 500, "ab" * 400, "é" * 90, "a\x1c!\x1cb\x85 c", "🙂" * 40, "<|endoftext|><|endoftext|> a", "　x \xa0y", "1234567890" * 20, "a" * 49 + "!" * 60]
@@ -34,7 +35,8 @@ def test_ids_and_text_match_the_library(spark, data_dir):
 def test_long_words_merge_as_short_ones():
     codec = Codec(vocabulary())
     for word in (b"tiontionsthere" * 3, b"aaaaaaaaaaaaaaa", "ééaßa".encode() * 4):
-        assert codec._heap(word) == codec._scan(word)
+        parts = [codec.single[b] for b in word]
+        assert codec._heap(parts[:]) == codec._scan(parts[:])
 
 
 def test_special_strings_can_be_plain_text():
@@ -83,3 +85,11 @@ def test_every_capacity_holds(by):
 
 def test_no_documents(spark):
     assert pack(token_pieces(spark.createDataFrame([], COLUMNS), vocabulary())).count() == 0
+
+
+@pytest.mark.parametrize("special", [True, False])
+def test_both_encoders_give_the_same_ids(special):
+    path = vocabulary()
+    texts = ["", "a<|endoftext|>b", " \n\t two  gaps ", "Ça va ½ 中文 😀", "x" * 500, "a" + " " * 20_000 + "b"]
+    for text in texts:
+        assert encoder(path, special).encode(text) == Codec.of(path, special).encode(text)
