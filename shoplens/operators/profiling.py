@@ -7,13 +7,14 @@ reshaped, so a profile of a wide table costs one pass, not one per column.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import (
-    has_category,
     is_missing,
     price_band,
     price_band_order,
@@ -23,7 +24,7 @@ from shoplens.functions import (
 )
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.operators.reports import conversion_rates, funnel_stages, type_brand_counts, with_total
-from shoplens.operators.transforms import head_rows, sample_rows, sort_report, top_k
+from shoplens.operators.transforms import filter_has_category, head_rows, sample_rows, sort_report, top_k
 
 FLOATING = (T.DoubleType, T.FloatType)
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -42,13 +43,37 @@ def _long_table(one_row: DataFrame, columns, fields: dict[str, str]) -> DataFram
     return one_row.select(F.inline(F.array(*structs)))
 
 
+def one_row(parts: Callable) -> Callable:
+    """Make a report of ``parts``, which returns aggregates and a function that shapes their one row.
+
+    The report keeps them as ``parts``, so that ``in_one_pass`` can compute several reports together.
+    """
+
+    @wraps(parts)
+    def report(df: DataFrame, *args, **kwargs) -> DataFrame:
+        aggs, shape = parts(df, *args, **kwargs)
+        return shape(df.agg(*aggs))
+
+    report.parts = parts
+    return report
+
+
+def in_one_pass(df: DataFrame, *reports: Callable) -> dict[str, DataFrame]:
+    """Compute ``one_row`` reports in a single aggregate, at call time; only its one row reaches the driver."""
+    parts = {r.__name__: r.parts(df) for r in reports}
+    row = df.agg(*[F.struct(*aggs).alias(name) for name, (aggs, _) in parts.items()])
+    row = df.sparkSession.createDataFrame(row.collect(), row.schema).coalesce(1)
+    return {name: shape(row.select(f"{name}.*")) for name, (_, shape) in parts.items()}
+
+
 def _is_floating(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, FLOATING)
 
 
-def dataset_overview(df: DataFrame) -> DataFrame:
+@one_row
+def dataset_overview(df: DataFrame) -> tuple[list[Column], Callable]:
     """Rows, columns and column names of a table."""
-    return df.agg(F.count(F.lit(1)).alias("total_rows")).select(
+    return [F.count(F.lit(1)).alias("total_rows")], lambda r: r.select(
         "total_rows",
         F.lit(len(df.columns)).cast("int").alias("total_columns"),
         F.array(*[F.lit(c) for c in df.columns]).alias("column_names"),
@@ -79,7 +104,8 @@ def _plain_text(d: Column) -> Column:
     return F.when(d.isNull(), F.lit(None)).when(s.contains("E"), F.coalesce(dec, large, s)).otherwise(s)
 
 
-def describe_columns(df: DataFrame) -> DataFrame:
+@one_row
+def describe_columns(df: DataFrame) -> tuple[list[Column], Callable]:
     """count, mean, stddev, min and max of every column.
 
     Text columns take mean and stddev over values that read wholly as decimal
@@ -115,41 +141,43 @@ def describe_columns(df: DataFrame) -> DataFrame:
                 F.max(col).cast("string").alias(f"max__{i}"),
             ]
     fields = {"count": "long", "mean": "double", "stddev": "double", "min": "string", "max": "string"}
-    return _long_table(df.agg(*aggs), df.columns, fields)
+    return aggs, lambda r: _long_table(r, df.columns, fields)
 
 
-def _stats_row(df: DataFrame, column: str, quantiles: str) -> DataFrame:
-    v = usable_price(F.col(column).cast("double"))
-    base = df.agg(
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _moments(v: Column) -> list[Column]:
+    return [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-    )
-    probs = (0.25, 0.5, 0.75)
-    if quantiles == "exact":
-        q = exact_quantiles(df, column, probs)
-        qs = q.select(F.struct("q0", "q1", "q2")).scalar()
-        return base.select("*", qs.alias("_q")).select(
-            "count", "mean", "stddev", "min",
-            F.col("_q.q0").alias("q1"), F.col("_q.q1").alias("median"), F.col("_q.q2").alias("q3"), "max",
-        )
-    q = df.agg(F.percentile_approx(v, list(probs), 10000).alias("_q")).select("_q").scalar()
-    return base.select("*", q.alias("_q")).select(
-        "count", "mean", "stddev", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max",
-    )
+    ]
+
+
+def _with_quartiles(row: DataFrame, q1: Column, median: Column, q3: Column) -> DataFrame:
+    return row.select("count", "mean", "stddev", "min", q1.alias("q1"), median.alias("median"), q3.alias("q3"), "max")
 
 
-def price_stats_approx(ev: DataFrame, column: str = "price") -> DataFrame:
+def _exact_stats(df: DataFrame, column: str) -> DataFrame:
+    qs = exact_quantiles(df, column, QUARTILES).select(F.struct("q0", "q1", "q2")).scalar()
+    row = df.agg(*_moments(usable_price(F.col(column).cast("double")))).select("*", qs.alias("_q"))
+    return _with_quartiles(row, *[F.col(f"_q.q{i}") for i in range(3)])
+
+
+@one_row
+def price_stats_approx(ev: DataFrame, column: str = "price") -> tuple[list[Column], Callable]:
     """Price statistics with sketch quartiles (rank error at most n / 10,000)."""
-    return _stats_row(ev, column, "approx")
+    v = usable_price(F.col(column).cast("double"))
+    aggs = [*_moments(v), F.percentile_approx(v, list(QUARTILES), 10000).alias("_q")]
+    return aggs, lambda r: _with_quartiles(r, *[F.col("_q")[i] for i in range(3)])
 
 
 def price_stats_exact(ev: DataFrame, column: str = "price") -> DataFrame:
     """Price statistics with exact linear-interpolated quartiles."""
-    return _stats_row(ev, column, "exact")
+    return _exact_stats(ev, column)
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
@@ -157,7 +185,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     parts = []
     for c in df.columns:
         if isinstance(df.schema[c].dataType, NUMERIC):
-            r = _stats_row(df, c, "exact")
+            r = _exact_stats(df, c)
             parts.append(r.select(F.lit(c).alias("column_name"), "*"))
     if not parts:
         raise ValueError("no numeric column to describe")
@@ -170,68 +198,69 @@ def describe_numeric(df: DataFrame) -> DataFrame:
 SUMMARY_STATS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
 
-def column_summary(df: DataFrame, column: str = "price") -> DataFrame:
+@one_row
+def column_summary(df: DataFrame, column: str = "price") -> tuple[list[Column], Callable]:
     """One row per statistic (count, mean, stddev, min, 25%, 50%, 75%, max), as doubles."""
-    r = price_stats_approx(df, column)
+    aggs, shape = price_stats_approx.parts(df, column)
     names = dict(zip(SUMMARY_STATS, ("count", "mean", "stddev", "min", "q1", "median", "q3", "max")))
     rows = [F.struct(F.lit(s).alias("summary"), F.col(c).cast("double").alias("value")) for s, c in names.items()]
-    return r.select(F.inline(F.array(*rows)))
+    return aggs, lambda r: shape(r).select(F.inline(F.array(*rows)))
 
 
 def _missing(df: DataFrame, c: str) -> Column:
     return is_missing(c, df.schema[c].dataType)
 
 
-def null_counts(df: DataFrame) -> DataFrame:
+@one_row
+def null_counts(df: DataFrame) -> tuple[list[Column], Callable]:
     """NULL cells per column, and NaN cells in floating columns."""
     aggs = [F.count_if(_missing(df, c)).alias(f"null_count__{i}") for i, c in enumerate(df.columns)]
-    return _long_table(df.agg(*aggs), df.columns, {"null_count": "long"})
+    return aggs, lambda r: _long_table(r, df.columns, {"null_count": "long"})
 
 
-def null_percentages(df: DataFrame) -> DataFrame:
+@one_row
+def null_percentages(df: DataFrame) -> tuple[list[Column], Callable]:
     """Missing cells per column as a percentage of all rows, 2 decimals."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(df.columns)]
-    r = df.agg(*aggs).select(
-        *[safe_rate(f"_m{i}", "_rows").alias(f"null_pct__{i}") for i in range(len(df.columns))]
-    )
-    return _long_table(r, df.columns, {"null_pct": "double"})
+    rates = [safe_rate(f"_m{i}", "_rows").alias(f"null_pct__{i}") for i in range(len(df.columns))]
+    return aggs, lambda r: _long_table(r.select(*rates), df.columns, {"null_pct": "double"})
 
 
-def empty_string_counts(df: DataFrame) -> DataFrame:
+@one_row
+def empty_string_counts(df: DataFrame) -> tuple[list[Column], Callable]:
     """NULL or exactly empty cells per text column, without trimming."""
     cols = [c for c in df.columns if isinstance(df.schema[c].dataType, T.StringType)]
     aggs = [
         F.count_if(is_missing(c, T.StringType(), blank=True)).alias(f"empty_or_null__{i}")
         for i, c in enumerate(cols)
     ]
-    return _long_table(df.agg(*aggs), cols, {"empty_or_null": "long"})
+    return aggs, lambda r: _long_table(r, cols, {"empty_or_null": "long"})
 
 
-def column_completeness(df: DataFrame) -> DataFrame:
+@one_row
+def column_completeness(df: DataFrame) -> tuple[list[Column], Callable]:
     """Non-NULL share of every column; NaN and '' count as present."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count(F.col(c)).alias(f"_p{i}") for i, c in enumerate(df.columns)]
-    r = df.agg(*aggs).select(
-        *[safe_rate(f"_p{i}", "_rows").alias(f"completeness_pct__{i}") for i in range(len(df.columns))]
-    )
-    return _long_table(r, df.columns, {"completeness_pct": "double"})
+    rates = [safe_rate(f"_p{i}", "_rows").alias(f"completeness_pct__{i}") for i in range(len(df.columns))]
+    return aggs, lambda r: _long_table(r.select(*rates), df.columns, {"completeness_pct": "double"})
 
 
-def quality_score(df: DataFrame) -> DataFrame:
+@one_row
+def quality_score(df: DataFrame) -> tuple[list[Column], Callable]:
     """Share of all cells that are neither NULL nor NaN."""
     n_cols = len(df.columns)
     missing = sum((F.count_if(_missing(df, c)) for c in df.columns), F.lit(0))
-    r = df.agg(F.count(F.lit(1)).alias("_rows"), missing.alias("null_cells"))
     total = (F.col("_rows") * F.lit(n_cols)).cast("long")
-    return r.select(
+    return [F.count(F.lit(1)).alias("_rows"), missing.alias("null_cells")], lambda r: r.select(
         total.alias("total_cells"),
         F.col("null_cells").cast("long").alias("null_cells"),
         safe_rate(total - F.col("null_cells"), total).alias("completeness_score"),
     )
 
 
-def _distinct_table(df: DataFrame, columns, exact: bool, name: str, lg_k: int) -> DataFrame:
+def _distinct_table(columns, exact: bool, name: str, lg_k: int) -> tuple[list[Column], Callable]:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         col = F.col(c)
@@ -242,21 +271,21 @@ def _distinct_table(df: DataFrame, columns, exact: bool, name: str, lg_k: int) -
             # estimates within about 1% (lg_k = 14) beyond that. They skip empty
             # text, so each value is counted with a character before it.
             aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_k)), F.lit(0)).alias(f"_d{i}"))
-    r = df.agg(*aggs)
     out = []
     for i in range(len(columns)):
         out.append(F.col(f"_d{i}").cast("long").alias(f"distinct_count__{i}"))
         out.append(safe_rate(f"_d{i}", "_rows").alias(f"{name}__{i}"))
-    return _long_table(r.select(*out), columns, {"distinct_count": "long", name: "double"})
+    return aggs, lambda r: _long_table(r.select(*out), columns, {"distinct_count": "long", name: "double"})
 
 
-def cardinality(df: DataFrame, approx: bool = False, lg_k: int = 14) -> DataFrame:
+@one_row
+def cardinality(df: DataFrame, approx: bool = False, lg_k: int = 14) -> tuple[list[Column], Callable]:
     """Distinct non-NULL values per column and their share of all rows.
 
     The exact mode counts every column in one aggregate; the approximate mode
     merges fixed-size sketches and suits wide or very large tables.
     """
-    return _distinct_table(df, df.columns, not approx, "distinct_pct", lg_k)
+    return _distinct_table(df.columns, not approx, "distinct_pct", lg_k)
 
 
 def cardinality_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -264,9 +293,10 @@ def cardinality_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
     return cardinality(df, approx=True, lg_k=lg_k)
 
 
-def key_uniqueness(ev: DataFrame, keys=("user_session", "user_id")) -> DataFrame:
+@one_row
+def key_uniqueness(ev: DataFrame, keys=("user_session", "user_id")) -> tuple[list[Column], Callable]:
     """Distinct key values as a share of all rows."""
-    return _distinct_table(ev, list(keys), True, "uniqueness_pct", 14)
+    return _distinct_table(list(keys), True, "uniqueness_pct", 14)
 
 
 def _distribution(ev: DataFrame, column: str) -> DataFrame:
@@ -287,7 +317,7 @@ def brand_distribution(ev: DataFrame) -> DataFrame:
 def top_category_distribution(ev: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent top-level categories; blank categories excluded."""
     g = (
-        ev.filter(has_category("category_code"))
+        filter_has_category(ev)
         .groupBy(top_category("category_code").alias("top_category"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -313,36 +343,28 @@ def duplicate_events(df: DataFrame) -> DataFrame:
     )
 
 
-def profile_dataset(ev: DataFrame, seed: int = 42, persist: bool = True) -> dict[str, DataFrame]:
-    """The whole profile in one call, over one kept copy of the input.
+def profile_dataset(ev: DataFrame, seed: int = 42) -> dict[str, DataFrame]:
+    """The whole profile in one call.
 
-    The caller owns the returned frames; ``profile["_input"]`` is the kept
-    input, to be unpersisted when the profile has been written.
+    Statistics of whole columns take one pass and exact distinct counts another, both at call time; the other reports
+    read only the columns that they group by.
     """
-    kept = ev.persist(StorageLevel.MEMORY_AND_DISK) if persist else ev
-    return {
-        "_input": kept,
-        "dataset_overview": dataset_overview(kept),
-        "schema_report": schema_report(kept),
-        "describe_columns": describe_columns(kept),
-        "price_summary": column_summary(kept, "price"),
-        "null_counts": null_counts(kept),
-        "null_percentages": null_percentages(kept),
-        "empty_string_counts": empty_string_counts(kept),
-        "event_type_distribution": event_type_distribution(kept),
-        "brand_distribution": brand_distribution(kept),
-        "top_category_distribution": top_category_distribution(kept),
-        "price_stats_approx": price_stats_approx(kept),
-        "price_histogram": price_histogram(kept),
-        "cardinality": cardinality(kept),
-        "column_completeness": column_completeness(kept),
-        "type_brand_counts": type_brand_counts(kept),
-        "funnel_stages": funnel_stages(kept),
-        "conversion_rates": conversion_rates(kept),
-        "quality_score": quality_score(kept),
-        "key_uniqueness": key_uniqueness(kept),
-        "head_rows": head_rows(kept, 5),
-        "sample_rows": sample_rows(kept, 0.01, 5, seed),
+    columns = in_one_pass(
+        ev, dataset_overview, describe_columns, column_summary, null_counts, null_percentages, empty_string_counts,
+        price_stats_approx, column_completeness, quality_score,
+    )
+    columns["price_summary"] = columns.pop("column_summary")
+    return columns | in_one_pass(ev, cardinality, key_uniqueness) | {
+        "schema_report": schema_report(ev),
+        "event_type_distribution": event_type_distribution(ev),
+        "brand_distribution": brand_distribution(ev),
+        "top_category_distribution": top_category_distribution(ev),
+        "price_histogram": price_histogram(ev),
+        "type_brand_counts": type_brand_counts(ev),
+        "funnel_stages": funnel_stages(ev),
+        "conversion_rates": conversion_rates(ev),
+        "head_rows": head_rows(ev, 5),
+        "sample_rows": sample_rows(ev, 0.01, 5, seed),
     }
 
 
@@ -350,8 +372,6 @@ def flatten_profile(profile: dict[str, DataFrame]) -> DataFrame:
     """All reports of a profile as one long table: report, position (rising in the report's order) and the row as JSON."""
     parts = []
     for name, df in profile.items():
-        if name.startswith("_"):
-            continue
         parts.append(
             df.select(
                 F.lit(name).alias("report"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shoplens.functions import (
     fill_category,
     half_up_quotient,
-    has_category,
     money_mean,
     money_mean_rounded,
     money_sum,
@@ -23,7 +22,7 @@ from shoplens.functions import (
     safe_rate,
     top_category,
 )
-from shoplens.operators.transforms import filter_event_type, sort_report, top_k
+from shoplens.operators.transforms import filter_event_type, filter_has_category, sort_report, top_k
 from shoplens.schema import CART, PURCHASE, VIEW
 
 def _is(kind: str):
@@ -91,7 +90,7 @@ def brand_report(ev: DataFrame) -> DataFrame:
 def category_report(ev: DataFrame, k: int = 10) -> DataFrame:
     """Funnel counts of the k busiest top-level categories; blank categories excluded."""
     g = (
-        ev.filter(has_category("category_code"))
+        filter_has_category(ev)
         .groupBy(top_category("category_code").alias("top_category"))
         .agg(F.count(F.lit(1)).alias("event_count"), *funnel_counts())
     )

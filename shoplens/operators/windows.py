@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import format_utc, has_category, money_mean, money_sum, top_category
+from shoplens.functions import format_utc, money_mean, money_sum, top_category
+from shoplens.operators.transforms import filter_has_category
 from shoplens.operators.reports import funnel_counts
 from shoplens.schema import PURCHASE, VIEW
 
@@ -53,7 +54,7 @@ def window_category_metrics(
 ) -> DataFrame:
     """Activity, views and purchases per window and top-level category; blanks excluded."""
     g = (
-        ev.filter(has_category("category_code"))
+        filter_has_category(ev)
         .groupBy(F.window(time_col, size).alias("window"), top_category("category_code").alias("top_category"))
         .agg(
             F.count(F.lit(1)).alias("event_count"),

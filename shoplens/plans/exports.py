@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.operators import profiling, reports
 from shoplens.operators.transforms import sort_report
 from shoplens.schema import EVENT_COLUMNS
-from shoplens.session import join_path, new_job_dir
+from shoplens.session import checkpoint_root, join_path, new_job_dir
 from shoplens.sources.csv import infer_types, parse_export_lines, split_export_lines
-from shoplens.sources.tables import read_csv_lines, write_reports
+from shoplens.sources.tables import read_csv_lines, sql_query, write_reports
 
 EVENTS_VIEW = "ecommerce_events"
 
@@ -42,22 +42,28 @@ REPORTS = {
 }
 
 
-def csv_batch_reports(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Read the exports, expose them as one SQL view, save the five reports as Parquet; return the brand funnel."""
+def csv_batch_reports(
+    spark: SparkSession, tables_dir: str, job_dir: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Read the exports, expose them as one SQL view, save the five reports as Parquet; return the brand funnel.
+
+    Reports go to ``reports_dir``, by default the folder ``reports`` under the checkpoint folder, where
+    ``newest_report`` finds the last version of each.
+    """
     root = job_dir or new_job_dir(spark, "csv_batch_reports")
-    events = write_export_rows(spark, tables_dir, join_path(root, "events")).select(*EVENT_COLUMNS)
-    events.createOrReplaceTempView(EVENTS_VIEW)
-    view = spark.table(EVENTS_VIEW)
-    paths = write_reports({name: report(view) for name, report in REPORTS.items()}, join_path(root, "reports"))
-    saved = spark.read.parquet(paths["brand_report"])
-    return sort_report(saved, "revenue", tie_keys="brand")
+    events = write_export_rows(spark, tables_dir, join_path(root, "events"))
+    view = sql_query(events, f"SELECT {', '.join(EVENT_COLUMNS)} FROM {EVENTS_VIEW}", EVENTS_VIEW)
+    paths = write_reports(
+        {name: report(view) for name, report in REPORTS.items()}, reports_dir or join_path(checkpoint_root(spark), "reports")
+    )
+    return sort_report(spark.read.parquet(paths["brand_report"]), "revenue", tie_keys="brand")
 
 
 def csv_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """The whole data profile of the exports, read once and kept; one long table of report rows."""
     root = job_dir or new_job_dir(spark, "csv_profile_report")
     events = write_export_rows(spark, tables_dir, join_path(root, "events")).select(*EVENT_COLUMNS)
-    profile = profiling.profile_dataset(events, persist=False)
+    profile = profiling.profile_dataset(events)
     out = join_path(root, "profile")
     profiling.flatten_profile(profile).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).orderBy("report", "position")

@@ -26,7 +26,7 @@ from shoplens.sources.messages import (
     topic_batch,
     topic_stream,
 )
-from shoplens.sources.tables import MESSAGES_TABLE, read_events, read_messages
+from shoplens.sources.tables import MESSAGES_TABLE, read_events, read_messages, table_path, write_reports
 from shoplens.streaming.pipeline import StreamQuery, run_queries, timed_events, with_watermark
 from shoplens.streaming.replay import replay
 from shoplens.streaming.serving import KeyedTable
@@ -40,8 +40,9 @@ def _with_field(schema: T.StructType, name: str) -> T.StructType:
 
 
 def message_topic(tables_dir: str) -> TopicSpec:
-    """The stored event topic as a folder topic."""
-    return TopicSpec.folder(tables_dir, "shop-events", glob=f"{MESSAGES_TABLE}.parquet")
+    """The stored event topic, be it one file or a folder of files."""
+    # A stream takes the plain path of a folder only; a pattern that matches one name may stand for either.
+    return TopicSpec.folder(table_path(tables_dir, f"{{{MESSAGES_TABLE}}}"), "shop-events")
 
 
 def _decoded_stream(spark: SparkSession, topic: TopicSpec) -> DataFrame:
@@ -140,9 +141,13 @@ def stream_live_counts(spark: SparkSession, tables_dir: str, job_dir: str | None
 
 
 def live_dashboard_feed(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Bucket table from the stream, with labels and totals over the last 100 bucket rows."""
+    """Bucket table from the stream, with labels and totals over the last 100 bucket rows.
+
+    The newest 100 bucket rows, oldest first, are stored for charts as the report ``recent_series`` of the job folder.
+    """
     root = job_dir or new_job_dir(spark, "live_dashboard_feed")
     buckets = _bucket_table(spark, tables_dir, root).read(spark)
+    write_reports({"recent_series": series.recent_series(buckets, 100)}, root)
     return series.dashboard_feed(buckets, 100)
 
 

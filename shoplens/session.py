@@ -8,18 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def build_session(
-    app_name: str = "shoplens", master: str | None = None, rocksdb_state: bool = False, **conf
-) -> SparkSession:
+def build_session(app_name: str = "shoplens", master: str | None = None, **conf) -> SparkSession:
     """Return a session with UTC time, ANSI SQL and adaptive execution on.
 
-    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead of
-    the executor heap, for windows with many keys; it must be chosen before a
-    query first starts, as its checkpoint records the provider.
-
     Extra keyword arguments are Spark settings, with dots written as
     underscores only where a plain name is needed, e.g.
     ``build_session(**{"spark.sql.shuffle.partitions": "8"})``.
@@ -35,8 +26,6 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
     }
-    if rocksdb_state:
-        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -80,13 +69,4 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that the path can be used by Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-__all__ = ["build_session", "checkpoint_root", "new_job_dir", "join_path", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "new_job_dir", "join_path"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from shoplens.schema import EVENT_COLUMNS
 
 # Text that reads wholly as a plain decimal number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -22,14 +22,26 @@ BOM = "﻿"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
-    """Read header CSV files with a fixed schema, by position; bad numbers become NULL."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, header=True)
+def scan_fields(spark: SparkSession, path: str, columns=EVENT_COLUMNS) -> DataFrame:
+    """Text fields of CSV files, named by each file's own header; a column that a header lacks is NULL.
+
+    A file's header is its line that names the first of ``columns``.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", "\r$", "").alias("text")
+    )
+    headers = lines.filter(F.array_contains(_names(_header("text")), columns[0]))
+    return _named_fields(lines, headers.groupBy("file_name").agg(F.min(_header("text")).alias("header")), columns).select(*columns)
+
+
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Typed event rows of CSV files with headers, older exports included; bad numbers become NULL."""
+    return _typed(scan_fields(spark, path))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV files with column types inferred from the data (a full extra pass)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, inferSchema=True)
+    """Rows of CSV files with column types inferred from the data (a full extra pass)."""
+    return infer_types(scan_fields(spark, path))
 
 
 def decimal_or_null(text) -> F.Column:
@@ -41,52 +53,52 @@ def _record_schema(width: int) -> str:
     return ", ".join(f"f{i} STRING" for i in range(width))
 
 
+def _header(text) -> F.Column:
+    return F.regexp_replace(text, f"^{BOM}", "")
+
+
+def _names(header) -> F.Column:
+    return F.split(F.regexp_replace(header, '"', ""), ",")
+
+
+def _named_fields(lines: DataFrame, headers: DataFrame, columns) -> DataFrame:
+    """Parse the data lines in ``text`` and name their fields by ``headers`` (file_name, header).
+
+    The widest header sets how many fields are read, by a small job over the header lines.
+    """
+    names = _names("header")
+    width = headers.select(F.max(F.size(names))).first()[0] or len(columns)
+    places = [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
+    joined = lines.join(headers.select("file_name", "header", *places), "file_name")
+    rows = joined.filter((F.trim("text") != F.lit("")) & (_header("text") != F.col("header")))
+    rows = rows.withColumn("_r", F.from_csv(F.col("text"), _record_schema(width), CSV_OPTIONS))
+    fields = F.array(*[F.col(f"_r.f{i}") for i in range(width)])
+    named = [
+        F.nullif(F.when(F.col(f"_pos_{c}") > 0, F.element_at(fields, F.col(f"_pos_{c}"))), F.lit("")).alias(c) for c in columns
+    ]
+    return rows.select(*[c for c in lines.columns if c != "text"], *named)
+
+
 def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     """Data lines of the exports as text fields named by each file's header.
 
     Output: ``file_name``, ``line_number`` and one text column per wanted
     column; a column the header lacks is NULL, as is an empty field. Blank
     lines and repeated header lines are dropped; a trailing carriage return
-    and a leading byte-order mark are removed. The widest header sets how many
-    fields are read, by a small job over the header lines.
+    and a leading byte-order mark are removed.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    cleaned = lines.select("file_name", "line_number", text.alias("text"))
-    headers = cleaned.filter(F.col("line_number") == F.lit(1)).select(
-        "file_name", F.regexp_replace(F.col("text"), f"^{BOM}", "").alias("header")
-    )
-    names = F.split(F.col("header"), ",")
-    width = headers.select(F.max(F.size(names))).first()[0] or len(columns)
-    headers = headers.select(
-        "file_name", "header", *[F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
-    )
-    data = cleaned.filter(F.col("line_number") > F.lit(1))
-    joined = data.join(headers, "file_name")
-    body = F.regexp_replace(F.col("text"), f"^{BOM}", "")
-    kept = joined.filter((F.trim(F.col("text")) != F.lit("")) & (body != F.col("header")))
-    rec = kept.select(
-        "file_name",
-        "line_number",
-        *[f"_pos_{c}" for c in columns],
-        F.from_csv(F.col("text"), _record_schema(width), CSV_OPTIONS).alias("_r"),
-    )
-    fields = F.array(*[F.col(f"_r.f{i}") for i in range(width)])
-    out = []
-    for c in columns:
-        pos = F.col(f"_pos_{c}")
-        value = F.when(pos > 0, F.element_at(fields, pos))
-        out.append(F.nullif(value, F.lit("")).alias(c))
-    return rec.select("file_name", "line_number", *out)
+    cleaned = lines.select("file_name", "line_number", F.regexp_replace("line", "\r$", "").alias("text"))
+    headers = cleaned.filter(F.col("line_number") == 1).select("file_name", _header("text").alias("header"))
+    return _named_fields(cleaned.filter(F.col("line_number") > 1), headers, columns)
+
+
+def _typed(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("price", decimal_or_null(F.col("price")))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Typed event rows of the exports: file_name, line_number and the nine event columns."""
-    fields = split_export_lines(lines)
-    return fields.select(
-        "file_name",
-        "line_number",
-        *[(decimal_or_null(F.col(c)) if c == "price" else F.col(c)).alias(c) for c in EVENT_COLUMNS],
-    )
+    return _typed(split_export_lines(lines))
 
 
 # Candidate types for inference, narrowest first, with the test a value must pass.

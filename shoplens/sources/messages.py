@@ -54,9 +54,8 @@ class TopicSpec:
         return TopicSpec(name=topic, format="kafka", servers=servers, options=dict(options))
 
     @staticmethod
-    def folder(path: str, topic: str, glob: str | None = None) -> "TopicSpec":
-        opts = {"pathGlobFilter": glob} if glob else {}
-        return TopicSpec(name=topic, format="parquet", path=path, options=opts)
+    def folder(path: str, topic: str) -> "TopicSpec":
+        return TopicSpec(name=topic, format="parquet", path=path)
 
     @staticmethod
     def output_folder(path: str, topic: str) -> "TopicSpec":

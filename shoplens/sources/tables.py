@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA, CSV_LINE_SCHEMA
 from shoplens.session import join_path
+from shoplens.streaming.epochs import committed_epochs, write_epoch
 
 EVENTS_TABLE = "shop_events"
 MESSAGES_TABLE = "event_messages"
@@ -66,16 +67,19 @@ def sql_query(ev: DataFrame, sql: str, view: str = "ecommerce_events") -> DataFr
 
 
 def write_reports(reports: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each report to its own new Parquet directory under ``root``.
+    """Write each report as Parquet below ``root`` and return where each went.
 
-    Existing output is never removed: a run that should replace earlier
-    reports writes under a new ``root`` and readers move to it.
+    Each run adds a version of its own and removes none; ``newest_report`` reads the last one that is complete.
     """
-    paths = {}
-    for name, df in reports.items():
-        paths[name] = join_path(root, name)
-        df.write.mode("errorifexists").parquet(paths[name])
-    return paths
+    return {name: write_epoch(df, join_path(root, name), 0, 0) for name, df in reports.items()}
+
+
+def newest_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of the newest complete version of a report below ``root``."""
+    versions = committed_epochs(spark, join_path(root, name))
+    if not versions:
+        raise FileNotFoundError(f"no report {name} under {root}")
+    return spark.read.parquet(versions[0])
 
 
 __all__ = [
@@ -83,6 +87,7 @@ __all__ = [
     "write_reports",
     "EVENT_COLUMNS",
     "normalize_events",
+    "newest_report",
     "read_csv_lines",
     "read_events",
     "read_messages",

@@ -40,6 +40,8 @@ class StreamQuery:
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -54,7 +56,8 @@ def start_query(q: StreamQuery, checkpoint_root: str, trigger: dict | None = Non
     partitions when the query first starts (the checkpoint records the
     number), and adaptive execution does not coalesce them, so the count is
     set for the start of this query only, from ``partitions`` or the cluster's
-    task slots.
+    task slots. State lives in RocksDB rather than on the executor heap, unless the
+    session names another store.
     """
     spark = q.frame.sparkSession
     parts = partitions or state_partitions(spark)
@@ -70,12 +73,15 @@ def start_query(q: StreamQuery, checkpoint_root: str, trigger: dict | None = Non
         w = w.format("console").option("truncate", "false")
     else:
         w = w.format(q.sink_format or "parquet").option("path", q.sink_path)
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    previous, store = spark.conf.get(SHUFFLE_PARTITIONS), spark.conf.get(STATE_STORE, None)
     spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    spark.conf.set(STATE_STORE, store or ROCKSDB)
     try:
         return w.start()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        if store is None:
+            spark.conf.unset(STATE_STORE)
 
 
 def run_queries(spark: SparkSession, queries: list[StreamQuery], checkpoint_root: str, trigger: dict | None = None) -> None:
@@ -97,10 +103,3 @@ def run_queries(spark: SparkSession, queries: list[StreamQuery], checkpoint_root
         for s in started:
             if s.isActive:
                 s.stop()
-
-
-def console_sink(df: DataFrame, n: int = 20):
-    """Print a batch result untruncated and return the printed rows."""
-    rows = df.limit(n).collect()
-    df.show(n, truncate=False)
-    return rows

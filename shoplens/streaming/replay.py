@@ -1,13 +1,11 @@
 """Replay stored events as a stream, once, in event-time order and bounded batches.
 
 The rows are range-partitioned by event time into ranges in one job, each
-range in its own directory. One checkpointed query then reads a stream folder,
-and the ranges are moved into that folder oldest first, one directory rename
-at a time, waiting after each until the query has consumed it. A directory
-rename makes all files of a range visible at once (on HDFS and local file
-systems), so every micro-batch holds exactly one range and a watermark
-shorter than the gap between ranges never drops a row of the replay. A
-stopped replay resumes from its checkpoint with the ranges not yet moved.
+range in its own directory. The queries then run over one range after the
+other, oldest first, on the same checkpoints: each run reads exactly one range
+as one micro-batch and stops, so a watermark shorter than the gap between ranges
+never drops a row of the replay. No file moves once it is written. A stopped replay
+goes through the same ranges again; the checkpoints skip the files already read.
 """
 
 from __future__ import annotations
@@ -20,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import join_path
-from shoplens.streaming.pipeline import StreamQuery, start_query
+from shoplens.streaming.pipeline import StreamQuery, run_queries
 
-RANGE_COLUMN = "_replay_range"
+RANGE_COLUMN = "replay_range"
 TASKS_PER_RANGE = 8
 #: Rows in a micro-batch unless the caller says otherwise.
 ROWS_PER_BATCH = 1_000_000
@@ -74,15 +72,6 @@ def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) ->
     return ranges_path
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark._jvm
-    s_path, d_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.mkdirs(d_path.getParent())
-    if not fs.rename(s_path, d_path):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def replay(
     ev: DataFrame,
     stage_root: str,
@@ -94,22 +83,9 @@ def replay(
     rows_per_batch: int | None = None,
 ) -> None:
     """Feed ``ev`` through the queries ``make_queries`` builds, one time range per micro-batch."""
-    spark = ev.sparkSession
     ranges_path = stage_ranges(ev, stage_root, time_col, replay_batches(ev, batches, rows_per_batch))
-    stream_path = join_path(stage_root, "stream")
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(stream_path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
-    frame = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(stream_path)
-    started = [start_query(q, checkpoint_root, {"processingTime": "0 seconds"}) for q in make_queries(frame)]
-    try:
-        for r in _list_ranges(spark, ranges_path):
-            _rename(spark, join_path(ranges_path, f"{RANGE_COLUMN}={r}"), join_path(stream_path, f"range={r:06d}"))
-            for q in started:
-                q.processAllAvailable()
-    finally:
-        for q in started:
-            if q.isActive:
-                q.stop()
-    for q in started:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+    for r in _list_ranges(ev.sparkSession, ranges_path):
+        # With a plain path Spark would refuse the files of earlier ranges that the checkpoint still names.
+        only = join_path(ranges_path, f"{RANGE_COLUMN}={{{r}}}")
+        frame = ev.sparkSession.readStream.schema(schema).parquet(only)
+        run_queries(ev.sparkSession, make_queries(frame), checkpoint_root)
