@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import profiling, reports, transforms, windows
-from shoplens.session import join_path, new_job_dir
-from shoplens.sources.tables import EVENTS_TABLE, normalize_events, read_events, table_path
+from shoplens.functions import parse_event_time
+from shoplens.operators import journeys, profiling, reports, transforms, windows
+from shoplens.schema import EVENT_COLUMNS
+from shoplens.session import checkpoint_root, join_path, new_job_dir
+from shoplens.sources.messages import decode_messages
+from shoplens.sources.tables import EVENTS_TABLE, normalize_events, read_events, read_messages, table_path, write_reports
 
 
 def _ev(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +209,35 @@ def hourly_brand_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.window_brand_funnel(_timed(spark, tables_dir), "1 hour")
 
 
+def brand_windows_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity per hour of event time, brand and event type, with exact distinct users."""
+    return windows.window_brand_metrics(_timed(spark, tables_dir), "1 hour")
+
+
+def view_to_purchase_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.view_to_purchase_time(_timed(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.cohort_retention(_timed(spark, tables_dir))
+
+
+def unified_brand_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """One brand funnel from the stored history until the topic starts, and from the topic after that.
+
+    The view is saved below ``reports_dir``, by default the folder ``reports`` under the checkpoint folder, where
+    ``newest_report`` finds it. Without messages the history alone counts.
+    """
+    messages = read_messages(spark, tables_dir)
+    start = messages.select(F.min("timestamp")).scalar()
+    at = parse_event_time("event_time")
+    history = _ev(spark, tables_dir).where(at.isNotNull() & F.coalesce(at < start, F.lit(True)))
+    live = decode_messages(messages).where(at >= start).select(*EVENT_COLUMNS)
+    events = history.select(*EVENT_COLUMNS).union(live).withColumn("brand", F.nullif("brand", F.lit("")))
+    view = {"unified_brand_view": reports.brand_funnel(events)}
+    return spark.read.parquet(*write_reports(view, reports_dir or join_path(checkpoint_root(spark), "reports")).values())
+
+
 def event_profile_report(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """The whole data profile of the stored event table, written once as one long table of report rows."""
     root = job_dir or new_job_dir(spark, "event_profile_report")

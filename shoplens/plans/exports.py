@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions import parse_time_multi
 from shoplens.operators import profiling, reports
 from shoplens.operators.transforms import sort_report
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import checkpoint_root, join_path, new_job_dir
-from shoplens.sources.csv import infer_types, parse_export_lines, split_export_lines
+from shoplens.sources.csv import check_export_lines, decimal_or_null, infer_types, parse_export_lines, split_export_lines
 from shoplens.sources.tables import read_csv_lines, sql_query, write_reports
 
 EVENTS_VIEW = "ecommerce_events"
@@ -27,6 +28,21 @@ def csv_event_rows(spark: SparkSession, tables_dir: str, job_dir: str | None = N
     return write_export_rows(spark, tables_dir, join_path(root, "events"))
 
 
+def csv_validated_load(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Load the data lines that meet the schema as typed events; keep the others aside and return them.
+
+    Writes the tables ``events`` and ``quarantine``. Each data line goes to one of them.
+    """
+    root = job_dir or new_job_dir(spark, "csv_validated_load")
+    lines = check_export_lines(read_csv_lines(spark, tables_dir))
+    good = lines.where("problem is null").withColumn("price", decimal_or_null(F.col("price")))
+    typed = good.select("line_id", "file_name", "line_number", *EVENT_COLUMNS, parse_time_multi("event_time").alias("event_timestamp"))
+    typed.write.parquet(join_path(root, "events"))
+    bad = lines.where("problem is not null").select("line_id", "file_name", "line_number", "line", "problem")
+    bad.write.parquet(join_path(root, "quarantine"))
+    return spark.read.parquet(join_path(root, "quarantine"))
+
+
 def csv_inferred_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exports with column types inferred from the data, as a single-machine profiler reads them."""
     fields = split_export_lines(read_csv_lines(spark, tables_dir))

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions import parse_time_multi
 from shoplens.schema import EVENT_COLUMNS
 
 # Text that reads wholly as a plain decimal number.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 BOM = "﻿"
+# A whole quoted field, with the comma before it.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 # RFC 4180 quoting: a quote inside a quoted field is written twice.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -68,7 +71,7 @@ def _named_fields(lines: DataFrame, headers: DataFrame, columns) -> DataFrame:
     """
     names = _names("header")
     width = headers.select(F.max(F.size(names))).first()[0] or len(columns)
-    places = [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
+    places = [F.size(names).alias("header_fields")] + [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
     joined = lines.join(headers.select("file_name", "header", *places), "file_name")
     rows = joined.filter((F.trim("text") != F.lit("")) & (_header("text") != F.col("header")))
     rows = rows.withColumn("_r", F.from_csv(F.col("text"), _record_schema(width), CSV_OPTIONS))
@@ -76,7 +79,7 @@ def _named_fields(lines: DataFrame, headers: DataFrame, columns) -> DataFrame:
     named = [
         F.nullif(F.when(F.col(f"_pos_{c}") > 0, F.element_at(fields, F.col(f"_pos_{c}"))), F.lit("")).alias(c) for c in columns
     ]
-    return rows.select(*[c for c in lines.columns if c != "text"], *named)
+    return rows.select(*[c for c in lines.columns if c != "text"], "header_fields", *named)
 
 
 def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
@@ -89,7 +92,7 @@ def split_export_lines(lines: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     """
     cleaned = lines.select("file_name", "line_number", F.regexp_replace("line", "\r$", "").alias("text"))
     headers = cleaned.filter(F.col("line_number") == 1).select("file_name", _header("text").alias("header"))
-    return _named_fields(cleaned.filter(F.col("line_number") > 1), headers, columns)
+    return _named_fields(cleaned.filter(F.col("line_number") > 1), headers, columns).drop("header_fields")
 
 
 def _typed(fields: DataFrame) -> DataFrame:
@@ -101,6 +104,27 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return _typed(split_export_lines(lines))
 
 
+def check_export_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of the exports as they are stored, their text fields, and the first problem that each has.
+
+    ``problem`` is ``fields`` (more or fewer than the header has, or a quote that never closes), ``event_time`` or
+    ``price`` (a text that doesn't read as one, or a negative price), else NULL. Empty fields are no problem.
+    """
+    cleaned = lines.withColumn("text", F.regexp_replace("line", "\r$", ""))
+    headers = cleaned.filter(F.col("line_number") == 1).select("file_name", _header("text").alias("header"))
+    # With its quoted fields emptied, a line has one comma between fields, and a field that opens a quote never closes it.
+    bare = F.regexp_replace("text", QUOTED_FIELD, "$1")
+    counted = cleaned.withColumn("own_fields", F.when(~bare.rlike('(^|,)"'), F.regexp_count(bare, F.lit(",")) + 1))
+    rows = _named_fields(counted.filter(F.col("line_number") > 1), headers, EVENT_COLUMNS)
+    price = decimal_or_null(F.col("price"))
+    problem = (
+        F.when(~F.col("own_fields").eqNullSafe(F.col("header_fields")), "fields")
+        .when(F.col("event_time").isNotNull() & parse_time_multi("event_time").isNull(), "event_time")
+        .when(F.col("price").isNotNull() & ~F.coalesce(price >= 0, F.lit(False)), "price")
+    )
+    return rows.withColumn("problem", problem).drop("own_fields", "header_fields")
+
+
 # Candidate types for inference, narrowest first, with the test a value must pass.
 INFERENCE_ORDER = (
     ("int", lambda c: c.try_cast("int").isNotNull()),
