@@ -13,7 +13,7 @@ from shoplens.llm.common import kept, let_workers_import, table
 
 #: Vectors that the bucket width is fitted on, those of smallest hashed id.
 SAMPLE = 1000
-#: Vectors of a bucket that one task compares.
+#: Vectors of a cell, and queries that visit it, that are compared together.
 BLOCK = 20_000
 _NORMAL = np.vectorize(lambda x: 0.5 * (1 + math.erf(x / math.sqrt(2))), otypes=[float])
 
@@ -49,6 +49,24 @@ class Hashes:
         return [o[: int(np.searchsorted(t, success)) + 1] for o, t in zip(order, total)]
 
 
+def dealt(members: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` and ``share`` to members (t, cell, vec_id) and visits (t, cell, q) of cells.
+
+    Each member meets each visitor of its cell in one group of t, cell, part and share. Both sides of a group have about BLOCK rows at
+    most, however many rows or visitors a cell has: members are dealt to parts and repeated for each share, visitors the other way round.
+    """
+    pieces = (F.floor(F.count("*") / BLOCK) + 1).cast("int")
+    sizes = members.groupBy("t", "cell").agg(pieces.alias("parts")).join(visits.groupBy("t", "cell").agg(pieces.alias("shares")), ["t", "cell"])
+    # A row for each cell, of which there are few.
+    sizes = F.broadcast(members.sparkSession.createDataFrame(sizes.collect(), sizes.schema))
+    one = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    return (
+        members.join(sizes, ["t", "cell"]).withColumn("part", one("vec_id", "parts")).withColumn("share", each("shares")).drop("parts", "shares"),
+        visits.join(sizes, ["t", "cell"]).withColumn("share", one("q", "shares")).withColumn("part", each("parts")).drop("parts", "shares"),
+    )
+
+
 def nearest(
     vectors: DataFrame, wanted: str, k: int = 10, tables: int = 2, projections: int = 4, recall: float = 0.93
 ) -> DataFrame:
@@ -88,46 +106,38 @@ def nearest(
     # The projections of bounded vectors meet a bounded number of cells, whatever the number of rows.
     sizes = placed.groupBy("t", "cell").count().toPandas()
     sizes = sizes.assign(key=sizes["cell"].map(tuple)).sort_values(["t", "key"], ignore_index=True)
-    parts = (sizes["count"] // BLOCK + 1).to_numpy()
     each = 1 - (1 - recall) ** (1 / tables)
 
     def visit(everything: bool):
         def run(batches):
-            for part in batches:
+            for part in (b.iloc[i : i + 256] for b in batches for i in range(0, len(b), 256)):
                 for t in range(1 if everything else tables):
-                    own = np.flatnonzero(sizes["t"] == t)
-                    if not len(own) or not len(part):
-                        continue
+                    own = sizes["cell"][sizes["t"] == t].to_numpy()
                     if everything:
                         found = [np.arange(len(own))] * len(part)
                     else:
-                        found = hashes.probes(np.stack(part["v"]), t, np.array(sizes["key"][own].tolist()), each)
-                    rows = [(q, v, t, list(sizes["key"][own[c]]), p) for q, v, f in zip(part["q"], part["v"], found) for c in f for p in range(parts[own[c]])]
-                    yield pd.DataFrame(rows, columns=["q", "v", "t", "cell", "part"])
+                        found = hashes.probes(np.stack(part["v"]), t, np.stack(own), each)
+                    yield pd.DataFrame({"q": part["q"], "v": part["v"], "t": t, "cells": [list(own[f]) for f in found]})
 
         return run
 
     def compare(members: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(members) and len(asked):
-            members = members.sort_values("vec_id")
-            own, ids = np.stack(members["v"]), members["vec_id"].to_numpy()
-            for q, v in zip(asked["q"], asked["v"]):
-                apart = np.sqrt(((own - v) ** 2).sum(axis=1))
-                best = np.argsort(apart, kind="stable")[: k + 1]
-                out.append(pd.DataFrame({"q": q, "vec_id": ids[best], "score": apart[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"q": [], "vec_id": [], "score": []})
-
-    # Large cells are dealt to several tasks; Spark gets their number of parts as a small table.
-    shares = vectors.sparkSession.createDataFrame(
-        [(int(t), [int(c) for c in key], int(n)) for t, key, n in zip(sizes["t"], sizes["key"], parts)],
-        "t int, cell array<long>, parts int",
-    )
-    cells = placed.join(shares, ["t", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
+        members = members.sort_values("vec_id")
+        own, ids, found = np.stack(members["v"]) if len(asked) and len(members) else None, members["vec_id"].to_numpy(), []
+        for v in asked["v"] if own is not None else ():
+            apart = np.sqrt(((own - v) ** 2).sum(axis=1))
+            best = np.argsort(apart, kind="stable")[: k + 1]
+            found.append((ids[best], apart[best]))
+        if not found:
+            return pd.DataFrame({"q": [], "vec_id": [], "score": []})
+        near, score = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"q": np.repeat(asked["q"].to_numpy(), len(found[0][0])), "vec_id": near, "score": score})
 
     def search(asked: DataFrame, everything: bool) -> DataFrame:
-        probes = asked.select("q", "v").mapInPandas(visit(everything), "q long, v array<double>, t int, cell array<long>, part int")
-        found = cells.groupBy("t", "cell", "part").cogroup(probes.groupBy("t", "cell", "part"))
+        visits = kept(asked.select("q", "v").mapInPandas(visit(everything), "q long, v array<double>, t int, cells array<array<long>>"), "visits")
+        group = ["t", "cell", "part", "share"]
+        own, probes = dealt(placed, visits.select("q", "v", "t", F.explode("cells").alias("cell")))
+        found = own.groupBy(*group).cogroup(probes.groupBy(*group))
         found = found.applyInPandas(compare, "q long, vec_id long, score double").dropDuplicates(["q", "vec_id"])
         best = Window.partitionBy("q").orderBy("score", "vec_id")
         return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")

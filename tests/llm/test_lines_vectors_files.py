@@ -6,9 +6,11 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.llm import neighbours
 from shoplens.llm.lines import PerfectHash, line_dedup
-from shoplens.llm.neighbours import nearest
+from shoplens.llm.neighbours import dealt, nearest
 from shoplens.llm.token_files import token_counts
 from tests.llm.rows import COLUMNS, corpus
 
@@ -74,6 +76,29 @@ def test_few_vectors(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), "vec_id % 100 = 0").count() == 0
 
 
+def test_groups_of_vectors_and_queries_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    cell = F.array(F.lit(3).cast("long"))
+    members = spark.range(400).select(F.lit(0).alias("t"), cell.alias("cell"), F.col("id").alias("vec_id"))
+    visits = spark.range(300).select(F.lit(0).alias("t"), cell.alias("cell"), F.col("id").alias("q"))
+    own, asked = dealt(members, visits)
+    group = ["t", "cell", "part", "share"]
+    for side in (own, asked):
+        assert max(r["count"] for r in side.groupBy(*group).count().collect()) <= 100
+    met = own.join(asked, group).select("vec_id", "q")
+    assert met.count() == met.distinct().count() == 400 * 300
+
+
+def test_vectors_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(8).normal(size=(600, 8)))]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 10 = 0", recall=0.999999).collect()
+    got = {(r.query_id, r["rank"]): r.vec_id for r in found}
+    want = {(q, i + 1): x for q, own in brute(rows, 10).items() for i, (x, _) in enumerate(own)}
+    assert got.keys() == want.keys()
+    assert np.mean([got[x] == want[x] for x in want]) > 0.99
+
+
 @pytest.mark.parametrize("block", [3, 7, 1000])
 def test_token_files(spark, tmp_path, block):
     files = {"a": [1, 2, 9, 9, 3, 3, 3, 3, 3, 3, 3, 3, 9, 4], "b": [9], "c": [5] * 20, "d": [], "e": [5, 5, 9, 1, 9, 2, 2, 2, 9]}
