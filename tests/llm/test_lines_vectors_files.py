@@ -69,6 +69,19 @@ def test_vectors(spark):
     assert [a for a, _ in got[3050]] == [a for a, _ in want[3050]] and got[3050][0] == (0, 0.0)
 
 
+def test_vectors_beside_tight_groups(spark):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(40, 16))
+    grouped = centres[draw.integers(0, 40, 4200)] + 0.45 * draw.normal(size=(4200, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([grouped, draw.normal(size=(1800, 16))]))]
+    got = {}
+    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 10 = 0").collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    found = {q: len(got[q] & {a for a, _ in own}) / 10 for q, own in brute(rows, 10).items()}
+    assert np.mean([x for q, x in found.items() if q < 4200]) >= 0.9
+    assert np.mean([x for q, x in found.items() if q >= 4200]) >= 0.9
+
+
 def test_few_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [50.0, 1.0]), (2, [-90.0, 4.0])]
     got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 100 = 0").orderBy("rank").collect()
