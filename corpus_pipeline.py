@@ -29,9 +29,15 @@ def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language can be found, and label those without a label."""
+    """Drop documents in which no language can be found, and label those without a label.
+
+    If no document has a label to learn from, those with a letter stay as they are.
+    """
     docs = distinct_documents(docs)
-    found = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     found = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_languages, run
 from tests.llm.rows import corpus
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,6 +27,12 @@ def test_stages_take_effect(spark, tmp_path):
     assert run(spark, str(tmp_path)).select("doc_id").distinct().count() == len(ids)
 
 
+def test_documents_without_any_label_stay(spark, tmp_path):
+    rows = [(1, "A clean text.", None, "s", 13), (2, "日本語", None, "s", 3), (3, "12 34", None, "s", 5), (4, None, None, "s", None), (5, "", None, "s", 0)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    assert sorted(tuple(r) for r in keep_languages(spark, docs, str(tmp_path)).collect()) == rows[:2]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
