@@ -62,8 +62,11 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of at most 2048."""
-    return pack(token_pieces(docs, vocabulary()))
+    """Pack the documents' tokens into sequences of at most 2048 tokens and 64 pieces, so that emptied documents don't fill sequences.
+
+    The attention limit is that of one whole piece, the lowest at which no document has to be cut shorter.
+    """
+    return pack(token_pieces(docs, vocabulary()), documents=64, attention=2048**2, weight=(1.0, 0.5, 0.5))
 
 
 STAGES = [

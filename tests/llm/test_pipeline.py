@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, keep_languages, run
+from collections import Counter
+
+from corpus_pipeline import STAGES, keep_languages, pack_sequences, run
 from tests.llm.rows import corpus
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,6 +35,13 @@ def test_documents_without_any_label_stay(spark, tmp_path):
     assert sorted(tuple(r) for r in keep_languages(spark, docs, str(tmp_path)).collect()) == rows[:2]
 
 
+def test_sequences_hold_a_bounded_number_of_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "" if i % 2 else "short", None, "s", None) for i in range(300)], COLUMNS)
+    packed = pack_sequences(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed) == list(range(300))
+    assert max(Counter(r.sequence_id for r in packed).values()) == 64
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
