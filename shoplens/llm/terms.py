@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import kept, let_workers_import, one_row_per_document
-from shoplens.llm.texts import flat, pieces
+from shoplens.llm.texts import flat, pieces, word_hashes
 
 #: Text bytes whose documents form one shard.
 SHARD = 16 << 20
@@ -19,36 +19,45 @@ SHARD = 16 << 20
 _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|"))
 
 
-def _sums(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _marked(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Number of marked bytes of each text."""
-    total = np.append(0, np.cumsum(marks))[np.append(0, ends)]
-    return np.diff(total)
+    return np.array([np.count_nonzero(marks[a:b]) for a, b in zip([0, *ends[:-1]], ends)], np.int64)
+
+
+def _joined(words: pa.Array, ends: list[int]) -> pa.Array:
+    """The words up to each of ``ends``, with a space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), words), " ")
 
 
 def _rows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a shard and its matrix in compressed rows: where each row ends, the word of each entry and its count."""
     split = pc.ascii_split_whitespace(texts)
     values = split.flatten()
-    row = np.repeat(np.arange(len(texts)), np.asarray(split.value_lengths()))
-    full = np.asarray(pc.not_equal(values, ""))
-    coded = values.filter(pa.array(full)).dictionary_encode()
-    pairs = row[full] << 32 | np.asarray(coded.indices)
+    coded = values.dictionary_encode()
+    pairs = np.repeat(np.arange(len(texts)) << 32, np.asarray(split.value_lengths()))
+    pairs |= np.asarray(coded.indices)
+    empty = coded.dictionary.index("").as_py()  # what the split finds before and after outer white space
+    words = coded.dictionary
+    if empty >= 0:
+        pairs = pairs[pairs & 0xFFFFFFFF != empty]
+        pairs -= pairs & 0xFFFFFFFF > empty
+        words = pa.concat_arrays([words[:empty], words[empty + 1 :]])
     pairs, counts = np.unique(pairs, return_counts=True)
     ends = np.searchsorted(pairs, np.arange(1, len(texts) + 1) << 32)
-    return coded.dictionary, ends, pairs & 0xFFFFFFFF, counts
+    return words, ends, pairs & 0xFFFFFFFF, counts
 
 
 def term_shards(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the dictionary (word, code, n_shards) of a corpus and its document-term matrix in shards.
+    """Return the dictionary (word, code) of a corpus and its document-term matrix in shards.
 
-    Words are the longest stretches without ASCII white space, compared exactly. Codes are unique and non-negative, but have gaps.
+    Words are the longest stretches without ASCII white space, compared exactly. Codes are unique, not negative, and have gaps.
     A shard holds the documents of some 16 MB of text in compressed sparse rows: ``doc_ids``, ``ends`` (where the
     entries of each document end), ``codes`` and ``counts``, all little-endian 64-bit integers but the counts, which have 32 bits. It also lists
     each document's number of characters (``n_chars``), capitals A-Z (``n_capitals``), whether it holds one of ``#$%&*|`` (``symbols``) and
     a 128-bit hash of its text (``prints``), as they come from the same read of the texts.
 
-    First each shard has a dictionary of its own words; only these are counted and coded over the whole corpus. So a word that all
-    documents have meets itself once for each shard, not once for each document. A NULL or empty text is a row without entries.
+    First each shard has a dictionary of its own words; only these are coded over the whole corpus, dealt by their hash. So a word that
+    all documents have meets itself once for each shard, not once for each document. A NULL or empty text is a row without entries.
     Rows without doc_id take no part; of rows that share one, the greatest text counts. Other columns are ignored.
     """
     let_workers_import(docs.sparkSession)
@@ -62,27 +71,60 @@ def term_shards(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             data, stops = flat(texts)
             ids = np.asarray(batch.column("doc_id")).astype("<i8")
             prints = b"".join(hashlib.blake2b(t.as_buffer(), digest_size=16).digest() for t in texts)
-            chars, capitals = _sums((data & 0xC0) != 0x80, stops), _sums((data >= 65) & (data <= 90), stops)
-            symbols = _sums(_SYMBOLS[data], stops) > 0
-            parts = (ids, ends.astype("<i8"), entries.astype("<i4"), counts.astype("<i4"), chars.astype("<i8"), capitals.astype("<i8"), symbols)
+            chars, capitals = _marked((data & 0xC0) != 0x80, stops), _marked((data >= 65) & (data <= 90), stops)
+            symbols = _marked(_SYMBOLS[data], stops) > 0
+            parts = (ids, ends.astype("<i8"), entries.astype("<i4"), counts.astype("<i4"), chars, capitals, symbols)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int(ids[0])], pa.int64()), pa.array([words.to_pylist()], pa.list_(pa.string())), *(pa.array([x.tobytes()], pa.binary()) for x in parts), pa.array([prints], pa.binary())],
-                ["shard", "words", "doc_ids", "ends", "entries", "counts", "n_chars", "n_capitals", "symbols", "prints"],
+                [pa.array([int(ids[0])]), _joined(words, [len(words)]), *(pa.array([x.tobytes()], pa.binary()) for x in parts), pa.array([prints])],
+                ["shard", "words", *binary],
             )
 
-    def recode(key, left: pa.Table, right: pa.Table) -> pa.Table:
-        codes = np.zeros(len(right), "<i8")
-        codes[np.asarray(right["place"])] = np.asarray(right["code"])
+    def deal(batches):
+        for batch in batches:
+            for shard, words in zip(batch["shard"].to_pylist(), batch["words"]):
+                words = pc.split_pattern(pa.array([words.as_py()]), " ").flatten()
+                data, stops = flat(words)
+                bucket = (word_hashes(data, np.append(0, stops[:-1]), stops) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                edges = np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0))
+                ends = [*edges[1:].tolist(), len(order)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(bucket[order[edges]]), pa.array([shard] * len(ends)),
+                        pa.array([order[a:b].astype("<i4").tobytes() for a, b in zip(edges, ends)], pa.binary()), _joined(words.take(pa.array(order)), ends),
+                    ],
+                    ["bucket", "shard", "places", "words"],
+                )
+
+    def number(part: pa.Table) -> pa.Table:
+        """Code the words of a bucket; a last row without shard lists them."""
+        split = pc.split_pattern(part["words"].combine_chunks(), " ")
+        coded, bucket = split.flatten().dictionary_encode(), part["bucket"][0].as_py()
+        codes = np.asarray(coded.indices).astype("<i8") * buckets + bucket
+        ends = np.cumsum(np.asarray(split.value_lengths()))
+        codes = [codes[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+        return pa.table({
+            "of": pa.array([*part["shard"].to_pylist(), None], pa.int64()), "bucket": pa.array([bucket] * (len(codes) + 1), pa.int64()),
+            "places": pa.array([*part["places"].to_pylist(), None], pa.binary()), "codes": pa.array([*codes, None], pa.binary()),
+            "words": pa.concat_arrays([pa.nulls(len(codes), pa.string()), _joined(coded.dictionary, [len(coded.dictionary)])]),
+        })
+
+    def recode(left: pa.Table, right: pa.Table) -> pa.Table:
+        places = np.frombuffer(b"".join(right["places"].to_pylist()), "<i4")
+        codes = np.zeros(len(places) + 1, "<i8")
+        codes[places] = np.frombuffer(b"".join(right["codes"].to_pylist()), "<i8")
         entries = np.frombuffer(left["entries"][0].as_buffer(), "<i4")
         return left.drop_columns(["entries"]).append_column("codes", pa.array([codes[entries].tobytes()], pa.binary()))
 
-    binary = ("doc_ids", "ends", "entries", "counts", "n_chars", "n_capitals", "symbols", "prints")
-    schema = ", ".join(["shard long", "words array<string>", *(f"{x} binary" for x in binary)])
+    binary = ["doc_ids", "ends", "entries", "counts", "n_chars", "n_capitals", "symbols", "prints"]
+    schema = ", ".join(["shard long", "words string", *(f"{x} binary" for x in binary)])
     own = kept(one_row_per_document(docs).mapInArrow(build, schema), "term-shards")
-    words = own.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word"))
-    dictionary = words.groupBy("word").agg(F.count("*").alias("n_shards")).withColumn("code", F.monotonically_increasing_id())
-    dictionary = kept(dictionary.select("word", "code", "n_shards"), "terms")
-    codes = words.join(dictionary, "word").select("of", "place", "code")
-    left = own.drop("words")
+    buckets = own.count() // 4 + 1
+    dealt = own.select("shard", "words").where("words <> ''").mapInArrow(deal, "bucket long, shard long, places binary, words string")
+    coded = dealt.groupBy("bucket").applyInArrow(number, "of long, bucket long, places binary, codes binary, words string")
+    coded = kept(coded, "terms")
+    listed = coded.where("of is null").select("bucket", F.posexplode(F.split("words", " ")).alias("place", "word"))
+    dictionary = listed.select("word", (F.col("place").cast("long") * buckets + F.col("bucket")).alias("code"))
+    codes = coded.where("of is not null").select("of", "places", "codes")
     final = ", ".join(["shard long", *(f"{x} binary" for x in binary if x != "entries"), "codes binary"])
-    return dictionary, left.groupBy("shard").cogroup(codes.groupBy("of")).applyInArrow(recode, final)
+    return dictionary, own.drop("words").groupBy("shard").cogroup(codes.groupBy("of")).applyInArrow(recode, final)
