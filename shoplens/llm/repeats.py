@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RUN_SCHEMA = "h long, s long, doc_id long, start long, n int"
+RUN_SCHEMA = "h long, s long, doc_id long, start long, n int, twice boolean"
 #: Items hashed at a time; bounds a worker's memory for texts of any length.
 SEGMENT = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -70,16 +70,19 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(values: np.ndarray, ends: np.ndarray, window: int, gram: int):
-    """Yield arrays (h, s, document, place, n) of the runs in documents laid end to end.
+    """Yield arrays (h, s, document, place, n, twice) of the runs in documents laid end to end.
 
     ``values`` holds a 64-bit value for each item and ``ends`` the place where each document ends. ``place``
-    counts from the start of ``values``; ``s`` identifies the content of the run's windows together.
+    counts from the start of ``values``; ``s`` identifies the content of the run's windows together. ``twice`` marks runs that
+    hold their smallest gram more than once, as those of periodic text do: they may hold a window more than once.
     """
-    longest = 2 * (window - gram + 1)
+    width = window - gram + 1
+    longest = 2 * width
     for at in range(0, max(0, len(values) - window + 1), SEGMENT):
         part = values[at : at + SEGMENT + window - 1]
         hashes = Prefixes(part)
-        low = sliding_min(hashes.every(gram), window - gram + 1)
+        grams = hashes.every(gram)
+        low = sliding_min(grams, width)
         places = np.arange(at, at + len(low))
         doc = np.searchsorted(ends, places[:: max(1, len(places) - 1)], side="right")
         doc = np.repeat(np.arange(doc[0], doc[-1] + 1), np.diff(np.concatenate([[at], np.clip(ends[doc[0] : doc[-1]], at, at + len(low)), [at + len(low)]])))
@@ -92,24 +95,30 @@ def runs(values: np.ndarray, ends: np.ndarray, window: int, gram: int):
         start = np.flatnonzero(new & inside)
         edge = np.append(np.flatnonzero(new | ~inside), len(low))
         n = edge[np.searchsorted(edge, start, side="right")] - start
-        yield low[start], hashes.of(start, start + n + window - 1), doc[start], start + at, n
+        # Grams that are the smallest of some window equal the greatest minimum of the windows around them.
+        around = ~sliding_min(np.pad(~low, width - 1, constant_values=~np.uint64(0)), width)
+        least = np.flatnonzero(grams == around)
+        pair = np.flatnonzero(grams[least[1:]] == grams[least[:-1]])
+        upto = np.searchsorted(least[pair + 1], start + n + width - 2, side="right")
+        twice = upto > np.searchsorted(least[pair], start)
+        yield low[start], hashes.of(start, start + n + window - 1), doc[start], start + at, n, twice
 
 
 def repeated_runs(found: DataFrame) -> DataFrame:
-    """Keep the runs whose hash occurs again, with two decisions.
+    """Keep the runs whose windows may start earlier, with two decisions.
 
     ``again``: a run of equal content starts earlier, so all its windows do. ``open``: the first run of its
-    content, but others share its hash, so some of its windows may start earlier in one of those.
+    content, but others share its hash or it may repeat a window itself, so some of its windows may start earlier.
     """
     by_hash = Window.partitionBy("h")
     by_content = Window.partitionBy("h", "s").orderBy("doc_id", "start")
     return (
         found.withColumn("alike", F.count("*").over(by_hash))
-        .where("alike > 1")
+        .where("alike > 1 or twice")
         .withColumn("again", F.row_number().over(by_content) > 1)
-        .withColumn("open", ~F.col("again") & (F.min("s").over(by_hash) != F.max("s").over(by_hash)))
+        .withColumn("open", ~F.col("again") & (F.col("twice") | (F.min("s").over(by_hash) != F.max("s").over(by_hash))))
         .where("again or open")
-        .drop("alike")
+        .drop("alike", "twice")
     )
 
 

@@ -32,10 +32,10 @@ def substring_dedup(docs: DataFrame, window: int = 20, gram: int = 8) -> DataFra
             data, ends = flat(batch.column("text"))
             start, stop, upto = words(data, ends)
             ids, first = np.asarray(batch.column("doc_id")), np.append(0, upto[:-1])
-            for h, s, doc, place, n in runs(word_hashes(data, start, stop), upto, window, gram):
+            for h, s, doc, place, n, twice in runs(word_hashes(data, start, stop), upto, window, gram):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (h.view(np.int64), s.view(np.int64), ids[doc], place - first[doc], n.astype(np.int32))],
-                    ["h", "s", "doc_id", "start", "n"],
+                    [pa.array(x) for x in (h.view(np.int64), s.view(np.int64), ids[doc], place - first[doc], n.astype(np.int32), twice)],
+                    ["h", "s", "doc_id", "start", "n", "twice"],
                 )
 
     def each_window(batches):

@@ -201,10 +201,10 @@ def repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 32, whole_cha
         for batch in (p for b in batches for p in pieces(b)):
             data, ends = flat(batch.column("text"))
             ids, first = np.asarray(batch.column("doc_id")), np.append(0, ends[:-1])
-            for h, s, doc, place, n in runs(BYTE_VALUES[data], ends, window, gram):
+            for h, s, doc, place, n, twice in runs(BYTE_VALUES[data], ends, window, gram):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (h.view(np.int64), s.view(np.int64), ids[doc], place - first[doc], n.astype(np.int32))],
-                    ["h", "s", "doc_id", "start", "n"],
+                    [pa.array(x) for x in (h.view(np.int64), s.view(np.int64), ids[doc], place - first[doc], n.astype(np.int32), twice)],
+                    ["h", "s", "doc_id", "start", "n", "twice"],
                 )
 
     def texts(batches):

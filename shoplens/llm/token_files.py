@@ -1,14 +1,51 @@
-"""Count the tokens of each document in flat token files that have no index."""
+"""Write documents as flat token files without an index, and count the tokens of each document in such files."""
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import kept, let_workers_import
+from shoplens.llm.bpe import vocabulary
+from shoplens.llm.common import kept, let_workers_import, one_row_per_document, table
+from shoplens.llm.texts import pieces
+from shoplens.llm.tokens import encoder
+from shoplens.session import new_job_dir
+
+#: Id that ends each document in the files written here; no text encodes to it.
+END = 50256
+
+
+def write_token_files(docs: DataFrame, folder: str, path: str) -> DataFrame:
+    """Encode the documents by the vocabulary file ``path`` into token files in ``folder``; return what is where.
+
+    Each task writes one file of 16-bit ids, with ``END`` after each document. Returns (name, document, doc_id): the file, the place of
+    the document in it from 0, and its id. A lost task may leave a file behind that isn't listed. A NULL or empty text has no ids of its
+    own. Rows without doc_id take no part; of rows that share one, the greatest text counts.
+    """
+    let_workers_import(docs.sparkSession)
+
+    def write(batches):
+        codec, name, at = encoder(path, special=False), uuid.uuid4().hex, 0
+        store, where = fs.FileSystem.from_uri(folder)
+        store.create_dir(where)
+        end = np.array([END], "<u2").tobytes()
+        with store.open_output_stream(f"{where}/{name}") as out:
+            for batch in (p for b in batches for p in pieces(b)):
+                for text in batch.column("text").to_pylist():
+                    out.write(np.frombuffer(codec.encode(text), "<i4").astype("<u2").tobytes() + end)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(batch)), pa.array(np.arange(at, at + len(batch))), batch.column("doc_id")],
+                    ["name", "document", "doc_id"],
+                )
+                at += len(batch)
+
+    return kept(one_row_per_document(docs).mapInArrow(write, "name string, document long, doc_id long"), "token-documents")
 
 
 def token_counts(spark: SparkSession, path: str, separator: int, dtype: str = "<u2", block: int = 4 << 20) -> DataFrame:
@@ -60,3 +97,13 @@ def token_counts(spark: SparkSession, path: str, separator: int, dtype: str = "<
     joined = found.join(scanned, ["file", "block"]).where("not tail or final")
     joined = joined.select("file", number.alias("document"), count.alias("n_tokens"), (~F.col("tail")).alias("closed"))
     return joined.where("closed or n_tokens > 0")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of tokens of each document, found by searching token files of all documents for the id that ends them."""
+    folder = new_job_dir(spark, "token-files")
+    listed = write_token_files(table(spark, tables, "documents"), folder, vocabulary())
+    if listed.isEmpty():
+        return listed.select("doc_id", F.lit(0).cast("long").alias("n_tokens"))
+    found = token_counts(spark, folder, END).withColumn("name", F.element_at(F.split("file", "/"), -1))
+    return listed.join(found, ["name", "document"]).select("doc_id", "n_tokens")

@@ -20,7 +20,7 @@ def test_mixture_and_odd_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = learn(docs.where(~held_out(F.col("doc_id"))))
     long = {r.lang: r.text for r in docs.where("length(text) > 1500").select("lang", "text").collect()}
-    rows = [(1, long["en"][:1500] + " " + long["de"][:1000], "keep"), (2, None, ""), (3, "12 !?", ""), (4, "", ""), (5, long["fr"], ""), (5, long["fr"], "")]
+    rows = [(1, long["en"][:1500] + " " + long["de"][:1000], "keep"), (2, None, ""), (3, "12 ½ ² Ⅳ ① _!?", ""), (4, "", ""), (5, long["fr"], ""), (5, long["fr"], "")]
     got = identify(spark.createDataFrame(rows, "doc_id long, text string, score string"), model).orderBy("doc_id").collect()
     assert set(got[0].languages) == {"en", "de"}
     assert got[0].lang_pred == "en" and 0.4 < got[0].score < 0.8

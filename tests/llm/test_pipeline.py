@@ -45,3 +45,12 @@ def test_sequences_hold_a_bounded_number_of_documents(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_with_names_of_the_prediction_stay(spark):
+    text = "some words of a text"
+    docs = spark.createDataFrame([(1, text, "en", 0.25, "x", [7]), (2, text, None, 0.5, "y", [8])],
+                                 "doc_id long, text string, lang string, score double, lang_pred string, languages array<int>")
+    got = keep_languages(spark, docs, "").orderBy("doc_id")
+    assert got.columns == docs.columns
+    assert [tuple(r) for r in got.collect()] == [(1, text, "en", 0.25, "x", [7]), (2, text, "en", 0.5, "y", [8])]
