@@ -37,9 +37,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     model = language.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    found = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Under these names no column clashes with those of the prediction.
+    names = [c if c == "text" else f"column {i}" for i, c in enumerate(docs.columns)]
+    found = language.identify(docs.toDF(*names), model).where(F.col("lang_pred") != language.UNDETERMINED)
+    own = names[docs.columns.index("lang")]
+    return found.withColumn(own, F.coalesce(own, "lang_pred")).select(*names).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
