@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import kept, let_workers_import, one_row_per_document, table
-from shoplens.llm.groups import components
+from shoplens.llm.groups import components, probably_among
 from shoplens.llm.repeats import Prefixes, mix
 from shoplens.llm.texts import flat, pieces, word_hashes, words
 
@@ -56,6 +56,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def band_hashes(signs: np.ndarray) -> np.ndarray:
+    """A hash of each band of each signature."""
+    bands = Prefixes((signs.ravel().astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
+    at = np.arange(0, signs.size, ROWS)
+    return mix(bands.of(at, at + ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(signs))).reshape(-1, BANDS)
+
+
 def least_matches(compared: int, similarity: float, miss: float) -> int:
     """Fewest equal hashes out of ``compared`` at which a pair stays in.
 
@@ -73,20 +80,20 @@ def linked(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int,
     """Confirmed links that connect the sets as all their similar pairs do (a spanning forest).
 
     ``right`` None compares ``left`` with itself; otherwise positions continue after those of ``left``.
-    Pairs are compared by one batch of hashes after another; the survivors are confirmed on the full
+    Pairs that share a band are compared by one batch of hashes after another; the survivors are confirmed on the full
     sets, best estimate first, and pairs that earlier links connect already need no confirmation.
     """
     sets = left + (right or [])
     one = signatures(left)
     two = one if right is None else signatures(right)
-    equal = np.zeros((len(one), len(two)), np.int16)
-    for k in range(BATCH):
-        equal += one[:, k, None] == two[None, :, k]
-    a, b = np.nonzero(equal >= least_matches(BATCH, percent / 100, miss))
+    shared = np.zeros((len(one), len(two)), bool)
+    for left_band, right_band in zip(band_hashes(one).T, band_hashes(two).T):
+        shared |= left_band[:, None] == right_band[None, :]
+    a, b = np.nonzero(shared)
     if right is None:
         a, b = a[a < b], b[a < b]
-    matches = equal[a, b].astype(np.int64)
-    for k in range(BATCH, BANDS * ROWS, BATCH):
+    matches = np.zeros(len(a), np.int64)
+    for k in range(0, BANDS * ROWS, BATCH):
         for at in range(0, len(a), 1 << 16):
             part = slice(at, at + (1 << 16))
             matches[part] += (one[a[part], k : k + BATCH] == two[b[part], k : k + BATCH]).sum(axis=1)
@@ -135,9 +142,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
             sets = shingle_sets(batch.column("text"), shingle)
             full = np.array([len(s) > 0 for s in sets])
             signs = signatures([s for s in sets if len(s)]) if full.any() else np.zeros((0, BANDS * ROWS), np.uint32)
-            bands = Prefixes((signs.ravel().astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
-            at = np.arange(0, signs.size, ROWS)
-            bands = mix(bands.of(at, at + ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(signs)))
             ends = np.cumsum(np.append(0, full * BANDS)).astype(np.int32)
             whole = [(int(s.sum()), int(mix(s ^ np.uint64(99)).sum())) if len(s) else (0, 0) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +150,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([w[0] for w in whole], np.uint64).view(np.int64)),
                     pa.array(np.array([w[1] for w in whole], np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(band_hashes(signs).ravel().view(np.int64))),
                 ],
                 ["doc_id", "n_shingles", "s1", "s2", "bands"],
             )
@@ -185,7 +189,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
 
     tasks = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("component_id", "own", "i", "j")).alias("tasks"))
     kind = "array<struct<component_id:long,own:int,i:int,j:int>>"
-    sets = rows.join(tasks, "doc_id").mapInArrow(gather, f"doc_id long, tasks {kind}, shingles binary")
+    tasks = kept(tasks, "comparisons")
+    sets = probably_among(rows, tasks).join(tasks, "doc_id").mapInArrow(gather, f"doc_id long, tasks {kind}, shingles binary")
     links = sets.select("doc_id", "shingles", F.inline("tasks")).groupBy("component_id", "i", "j").applyInPandas(compare, "a long, b long")
     groups = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     found = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")

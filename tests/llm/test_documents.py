@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import exact, neardup
 from shoplens.llm.exact import exact_dedup
-from shoplens.llm.groups import components
+from shoplens.llm.groups import components, probably_among
 from shoplens.llm.neardup import least_matches, near_duplicates
 from tests.llm.rows import COLUMNS, corpus
 
@@ -90,3 +90,11 @@ def test_no_rows_and_odd_rows(spark):
     odd = spark.createDataFrame([(1, None, 0, ""), (1, "a b", 0, ""), (None, "a b", 0, ""), (2, "A B", 0, "")], COLUMNS)
     assert [(r.doc_id, r.keep_id) for r in exact_dedup(odd).orderBy("doc_id").collect()] == [(1, 2), (2, 2)]
     assert [(r.doc_id, r.component_id) for r in near_duplicates(odd).orderBy("doc_id").collect()] == [(1, 1), (2, 1)]
+
+
+def test_filter_of_a_few_documents(spark):
+    docs = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    few = docs.where("doc_id % 100 = 0")
+    left = {r.doc_id for r in probably_among(docs, few).collect()}
+    assert left >= set(range(-5000, 5000, 100)) and len(left) < 1000
+    assert probably_among(docs, few.limit(0)).count() == 0
