@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import parse_event_time
-from shoplens.operators import journeys, profiling, reports, transforms, windows
+from shoplens.operators import catalog, journeys, profiling, reports, transforms, windows
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import checkpoint_root, join_path, new_job_dir
 from shoplens.sources.messages import decode_messages
@@ -253,3 +253,27 @@ def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     texts = _ev(spark, tables_dir).select("event_time").filter(F.col("event_time").isNotNull()).distinct()
     return texts.select("event_time", parse_time_multi("event_time").alias("event_timestamp"))
+
+
+def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ev(spark, tables_dir).withColumn("event_timestamp", parse_event_time("event_time"))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history of every product, with the purchases made while each price was valid and how many paid less."""
+    return catalog.price_history(_timed(spark, tables_dir))
+
+
+def drilldown_cube(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Events, revenue, users and median price for every combination of date, category and brand, for a dashboard's drill-down.
+
+    The finest figures are kept as the table ``summaries`` of the job folder, from which any range of dates can be answered.
+    """
+    path = join_path(job_dir or new_job_dir(spark, "drilldown_cube"), "summaries")
+    catalog.event_summaries(_timed(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return catalog.merged_summaries(spark.read.parquet(path))
+
+
+def category_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sales depend on each category: those lost if sessions that reach it ended there."""
+    return catalog.category_influence(_timed(spark, tables_dir))

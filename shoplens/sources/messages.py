@@ -77,10 +77,18 @@ def decode_price(text: Column, value: Column | None = None) -> Column:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def is_object(c: str = "value") -> Column:
+    """Whether a message's value is a whole JSON object; never NULL. The bare token NaN may stand for a number."""
+    text = F.trim(F.col(c).cast("string"))
+    schema = "price string, broken string"
+    read = F.from_json(text, schema, {"columnNameOfCorruptRecord": "broken"})
+    return F.coalesce(text.startswith("{") & text.endswith("}") & read["broken"].isNull(), F.lit(False))
+
+
+def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Decode each message's JSON value into the ten event fields and the event-time instant.
 
-    Fields are matched by name and extra fields are ignored. Text fields keep
+    The columns in ``keep`` stay as they are. Fields are matched by name and extra fields are ignored. Text fields keep
     their text (a JSON number keeps its digits). A NULL, truncated or
     non-object value gives NULL fields. Works on batch and streaming frames.
     """
@@ -89,6 +97,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         (decode_price(d[c], F.col("value").cast("string")) if c == "price" else d[c]).alias(c) for c in MESSAGE_FIELDS
     ]
     return messages.select(
+        *keep,
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("arrival_timestamp"),
