@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import parse_event_time
-from shoplens.operators import catalog, journeys, profiling, reports, transforms, windows
+from shoplens.operators import catalog, journeys, profiling, related, reports, transforms, windows
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import checkpoint_root, join_path, new_job_dir
 from shoplens.sources.messages import decode_messages
@@ -277,3 +277,8 @@ def drilldown_cube(spark: SparkSession, tables_dir: str, job_dir: str | None = N
 def category_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many sales depend on each category: those lost if sessions that reach it ended there."""
     return catalog.category_influence(_timed(spark, tables_dir))
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendations: for every product, the ten products that most often occur in the same sessions."""
+    return related.related_products(_ev(spark, tables_dir))
