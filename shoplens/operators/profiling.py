@@ -260,7 +260,7 @@ def quality_score(df: DataFrame) -> tuple[list[Column], Callable]:
     )
 
 
-def _distinct_table(columns, exact: bool, name: str, lg_k: int) -> tuple[list[Column], Callable]:
+def _distinct_table(columns, exact: bool, name: str, lg_k: int, floating=()) -> tuple[list[Column], Callable]:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         col = F.col(c)
@@ -269,7 +269,8 @@ def _distinct_table(columns, exact: bool, name: str, lg_k: int) -> tuple[list[Co
         else:
             # DataSketches HLL counts exactly while few values are seen and
             # estimates within about 1% (lg_k = 14) beyond that. They skip empty
-            # text, so each value is counted with a character before it.
+            # text, so each value is counted with a character before it. Adding 0 makes -0 the same text as 0.
+            col = col + F.lit(0.0) if c in floating else col
             aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_k)), F.lit(0)).alias(f"_d{i}"))
     out = []
     for i in range(len(columns)):
@@ -285,7 +286,8 @@ def cardinality(df: DataFrame, approx: bool = False, lg_k: int = 14) -> tuple[li
     The exact mode counts every column in one aggregate; the approximate mode
     merges fixed-size sketches and suits wide or very large tables.
     """
-    return _distinct_table(df.columns, not approx, "distinct_pct", lg_k)
+    floating = [f.name for f in df.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return _distinct_table(df.columns, not approx, "distinct_pct", lg_k, floating)
 
 
 def cardinality_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:

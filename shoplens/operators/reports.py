@@ -105,7 +105,7 @@ def brand_stats(ev: DataFrame) -> DataFrame:
         .agg(
             F.count("event_type").alias("total_events"),
             money_mean_rounded("price").alias("avg_price"),
-            money_sum("price").alias("total_value"),
+            F.round(money_sum("price"), 2).alias("total_value"),
         )
     )
     return sort_report(g, "total_events", tie_keys="brand")
@@ -236,7 +236,7 @@ def brand_leaderboard(ev: DataFrame, k: int = 3, metrics=LEADERBOARD_METRICS) ->
             F.count_if(_is(VIEW)).alias("views"),
             F.count_if(_is(PURCHASE)).alias("purchases"),
             F.coalesce(money_sum(purchase_price), F.lit(0.0)).alias("revenue"),
-            money_sum("price").alias("total_value"),
+            F.round(money_sum("price"), 2).alias("total_value"),
             money_mean_rounded("price").alias("avg_price"),
         )
         .withColumn("view_to_purchase_rate", safe_rate("purchases", "views"))

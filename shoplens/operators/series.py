@@ -40,7 +40,7 @@ def with_running_sums(buckets: DataFrame, columns=SERIES_COLUMNS, block_seconds:
     )
     within = Window.partitionBy("_block").orderBy("bucket_start")
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.join(F.broadcast(per_block), "_block")
+    b = b.join(per_block, "_block")
     return b.select(
         *buckets.columns,
         (F.col("_off") + F.row_number().over(within) - F.lit(1)).alias("idx"),

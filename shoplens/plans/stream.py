@@ -225,5 +225,10 @@ def recent_live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals over the last 100 bucket rows, for every bucket row."""
-    return series.rolling_totals(_buckets_batch(spark, tables_dir), 100)
+    """Totals over the last 100 bucket rows, for every bucket row.
+
+    The buckets are stored first, as the totals use them several times and the topic should be decoded once.
+    """
+    path = join_path(new_job_dir(spark, "rolling_totals"), "buckets")
+    _buckets_batch(spark, tables_dir).write.parquet(path)
+    return series.rolling_totals(spark.read.parquet(path), 100)

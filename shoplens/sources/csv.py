@@ -22,6 +22,8 @@ BOM = "﻿"
 # A whole quoted field, with the comma before it.
 QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 # RFC 4180 quoting: a quote inside a quoted field is written twice.
+#: Headers, one a file, that are sent to every task; with more, lines and headers are shuffled by file.
+MOST_HEADERS = 200_000
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -67,12 +69,14 @@ def _names(header) -> F.Column:
 def _named_fields(lines: DataFrame, headers: DataFrame, columns) -> DataFrame:
     """Parse the data lines in ``text`` and name their fields by ``headers`` (file_name, header).
 
-    The widest header sets how many fields are read, by a small job over the header lines.
+    The widest header sets how many fields are read, by a small job over the header lines, which also counts them.
     """
     names = _names("header")
-    width = headers.select(F.max(F.size(names))).first()[0] or len(columns)
+    width, files = headers.select(F.max(F.size(names)), F.count("*")).first()
+    width = width or len(columns)
     places = [F.size(names).alias("header_fields")] + [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
-    joined = lines.join(headers.select("file_name", "header", *places), "file_name")
+    headers = headers.select("file_name", "header", *places)
+    joined = lines.join(F.broadcast(headers) if files <= MOST_HEADERS else headers, "file_name")
     rows = joined.filter((F.trim("text") != F.lit("")) & (_header("text") != F.col("header")))
     rows = rows.withColumn("_r", F.from_csv(F.col("text"), _record_schema(width), CSV_OPTIONS))
     fields = F.array(*[F.col(f"_r.f{i}") for i in range(width)])

@@ -19,8 +19,8 @@ from shoplens.schema import EVENT_COLUMNS, MESSAGE_FIELDS, MESSAGE_TEXT_SCHEMA,
 
 # The text of a JSON number as the decoder renders it, or a plain decimal string.
 JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# A bare NaN token is rendered by the text decoder as the quoted word.
-BARE_NAN = '"NaN"'
+# Bare tokens for numbers that JSON lacks; the text decoder renders them as quoted words.
+BARE_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 PRODUCED_AT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -63,7 +63,7 @@ class TopicSpec:
 
 
 def decode_price(text: Column, value: Column | None = None) -> Column:
-    """Price from its JSON text: a number, a string holding a plain decimal, or bare NaN; else NULL.
+    """Price from its JSON text: a number, a string holding a plain decimal, or bare NaN, Infinity or -Infinity; else NULL.
 
     A number and a string have the same text. One with an exponent counts only as a number, which
     ``value``, the whole JSON object, tells.
@@ -73,7 +73,7 @@ def decode_price(text: Column, value: Column | None = None) -> Column:
         number = F.when(text.rlike("[eE]"), F.from_json(value, "price double")["price"]).otherwise(number)
     return (
         F.when(text.rlike(JSON_NUMBER), number)
-        .when(text == F.lit(BARE_NAN), F.lit(float("nan")))
+        .when(text.isin([f'"{token}"' for token in BARE_NUMBERS]), F.btrim(text, F.lit('"')).try_cast("double"))
     )
 
 
@@ -108,8 +108,8 @@ def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
 def encode_events(ev: DataFrame, key: str = "event_type", produced_at: Column | None = None) -> DataFrame:
     """Serialise events as keyed JSON messages (``key``, ``value`` binary).
 
-    Every field is present, NULL as JSON null; price is a JSON number and NaN
-    the bare token NaN. ``produced_at`` is the publish time as ISO-8601 UTC
+    Every field is present, NULL as JSON null; price is a JSON number, and NaN and
+    infinities are the bare tokens NaN, Infinity and -Infinity. ``produced_at`` is the publish time as ISO-8601 UTC
     text, ``current_timestamp()`` unless given. An empty key becomes NULL.
     """
     stamp = produced_at if produced_at is not None else format_utc(F.current_timestamp(), PRODUCED_AT_PATTERN)
@@ -117,8 +117,8 @@ def encode_events(ev: DataFrame, key: str = "event_type", produced_at: Column |
         F.struct(*[F.col(c) for c in EVENT_COLUMNS], stamp.alias("produced_at")),
         {"ignoreNullFields": "false"},
     )
-    # The JSON writer quotes NaN; a bare token is what the topic carries.
-    body = F.regexp_replace(body, r',"price":"NaN",', ',"price":NaN,')
+    # The JSON writer quotes these; a bare token is what the topic carries.
+    body = F.regexp_replace(body, rf',"price":"({"|".join(BARE_NUMBERS)})",', ',"price":$1,')
     return ev.select(
         F.nullif(F.col(key), F.lit("")).cast("binary").alias("key"),
         body.cast("binary").alias("value"),
@@ -152,7 +152,11 @@ def kafka_reader_options(spec: TopicSpec, starting: str = "earliest") -> dict:
 
 
 def kafka_writer_options(spec: TopicSpec) -> dict:
-    """Options of a Kafka publish with the safe producer settings."""
+    """Options of a Kafka publish with the safe producer settings.
+
+    Tasks send at the same time, so Kafka keeps the order of each task's messages only. To keep the order of a whole key, give all its
+    messages to one task, as ``repartition`` by the key does, and sort them there.
+    """
     return {"kafka.bootstrap.servers": spec.servers, "topic": spec.name, **SAFE_PRODUCER_OPTIONS, **spec.options}
 
 

@@ -86,3 +86,10 @@ def test_session_funnel(spark):
     got = {r.user_session: tuple(r)[1:] for r in reports.session_funnel(with_event_time(ev)).collect()}
     shares = (75.0, 50.0, 25.0)
     assert got == {"all": (True, True, True, *shares), "early": (True, True, False, *shares), "first": (True, False, False, *shares), "untimed": (False, False, False, *shares)}
+
+
+def test_totals_are_rounded_and_zero_counts_once(spark):
+    ev = _events(spark, [("view", "a", p, "s", None) for p in (0.125, 0.1, 0.2)] + [("view", "b", p, "s", None) for p in (0.0, -0.0)])
+    assert {r.brand: r.total_value for r in reports.brand_stats(ev).collect()} == {"a": 0.43, "b": 0.0}
+    assert {r.value for r in reports.brand_leaderboard(ev).where("metric = 'total_value' and brand = 'a'").collect()} == {0.43}
+    assert {r.column_name: r.distinct_count for r in profiling.cardinality_approx(ev).collect()}["price"] == 4

@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from shoplens.schema import EVENT_COLUMNS, TOPIC_SCHEMA
-from shoplens.sources.messages import decode_messages, encode_events
+from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA
+from shoplens.sources.messages import TopicSpec, decode_messages, encode_events, kafka_reader_options, kafka_writer_options
 from shoplens.sources.tables import read_events, read_messages
 
 
@@ -60,3 +60,21 @@ def test_stored_topic_decodes_every_message(spark, data_dir):
     d = decode_messages(m)
     assert d.count() == m.count()
     assert d.filter(F.col("event_timestamp").isNotNull()).count() > 0.9 * m.count()
+
+
+def test_infinite_prices_survive(spark):
+    rows = [(None, "view", None, None, None, None, price, None, None) for price in (math.inf, -math.inf, math.nan, 1.5, None)]
+    sent = encode_events(spark.createDataFrame(rows, EVENT_SCHEMA))
+    kafka = {"partition": F.lit(0), "offset": F.lit(0).cast("long"), "timestamp": F.current_timestamp()}
+    assert [str(r.price) for r in decode_messages(sent.withColumns(kafka)).collect()] == ["inf", "-inf", "nan", "1.5", "None"]
+
+
+def test_kafka_options():
+    topic = TopicSpec.kafka("a:9092,b:9092", "events", startingOffsets="latest")
+    read = kafka_reader_options(topic)
+    assert (read["kafka.bootstrap.servers"], read["subscribe"], read["failOnDataLoss"], read["startingOffsets"]) == ("a:9092,b:9092", "events", "false", "latest")
+    write = kafka_writer_options(TopicSpec.kafka("a:9092", "events"))
+    assert write == {
+        "kafka.bootstrap.servers": "a:9092", "topic": "events", "kafka.acks": "all", "kafka.retries": "3",
+        "kafka.max.in.flight.requests.per.connection": "1",
+    }
