@@ -12,6 +12,7 @@ import pytest
 from shoplens.plans import live
 from shoplens.schema import EVENT_COLUMNS, TOPIC_SCHEMA
 from shoplens.sources.messages import TopicSpec
+from shoplens.streaming.serving import KeyedTable
 
 UTC = datetime.timezone.utc
 START = datetime.datetime(2025, 3, 1, 23, tzinfo=UTC)
@@ -160,3 +161,12 @@ def test_user_visits(run):
             span = int((v[-1]["at"] - v[0]["at"]).total_seconds())
             want[user, v[0]["at"]] = (v[-1]["at"], span, len(v), kinds.count("view"), kinds.count("cart"), kinds.count("purchase"), paid)
     assert {r[:2]: r[2:] for r in run(live.stream_user_visits)} == want
+
+
+def test_rows_leave_a_table_and_come_back(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), ["k"], compact_every=2, live="open")
+    after = []
+    for epoch, rows in enumerate([[(1, "a", True), (2, "b", True)], [(1, "a", False)], [(2, "c", True)], [(2, "c", False), (1, "d", True)], [(3, "e", False)]]):
+        table.write_batch(spark.createDataFrame(rows, "k int, v string, open boolean"), epoch)
+        after.append(sorted(map(tuple, table.read(spark).collect())))
+    assert after == [[(1, "a"), (2, "b")], [(2, "b")], [(2, "c")], [(1, "d")], [(1, "d")]]
