@@ -99,3 +99,29 @@ def followed_visits(ev: DataFrame, time_col: str = "event_timestamp") -> DataFra
     return found.select(
         "user_id", F.timestamp_seconds(start).alias("visit_start"), F.timestamp_seconds(end).alias("visit_end"), (end - start).alias("duration_seconds"), *_COUNTS, "open"
     )
+
+
+#: A minute has a spike if its messages exceed the expected number by this many times its square root, the spread of random arrivals.
+SPIKE_SPREAD = 5
+#: Minutes before a minute from which its messages are expected, and how many of them must be known.
+BASELINE, WARM_UP = 60, 15
+
+
+def traffic_alerts(messages: DataFrame, time_col: str = "arrival_timestamp") -> DataFrame:
+    """Minutes in which far more messages of an event type arrived than expected: their mean number in the hour before.
+
+    A stream needs a watermark on ``time_col``; a minute is judged once the watermark has passed it. Messages are counted per minute first, and
+    only these counts enter the hours that slide over them, so the state does not grow with the traffic. An hour counts from its first message.
+    """
+    minutes = messages.groupBy(F.window(time_col, "1 minute").alias("minute"), "event_type").agg(F.count("*").alias("n"))
+    hours = minutes.select("minute", F.col("minute.end").alias("ends"), "event_type", "n").groupBy(
+        F.window("minute", f"{BASELINE + 1} minutes", "1 minute").alias("hour"), "event_type"
+    ).agg(F.max_by("n", "ends").alias("messages"), F.sum("n").alias("total"), F.min("ends").alias("first"), F.max("ends").alias("last"))
+    end = F.col("hour.end")
+    known = F.round((F.unix_seconds(end) - F.unix_seconds("first")) / 60)
+    expected = (F.col("total") - F.col("messages")) / F.nullif(known, F.lit(0.0))
+    judged = hours.where(F.col("last") == end).select(
+        (end - F.expr("interval 1 minute")).alias("alert_minute"), "event_type", "messages", expected.alias("expected"), known.alias("known")
+    )
+    spike = F.col("messages") > F.col("expected") + SPIKE_SPREAD * F.sqrt(F.greatest("expected", F.lit(1.0)))
+    return judged.where((F.col("known") >= WARM_UP) & spike).drop("known")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import parse_event_time
-from shoplens.operators import catalog, journeys, profiling, related, reports, transforms, windows
+from shoplens.operators import catalog, customers, forecast, journeys, profiling, related, reports, transforms, windows
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import checkpoint_root, join_path, new_job_dir
 from shoplens.sources.messages import decode_messages
@@ -282,3 +282,23 @@ def category_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations: for every product, the ten products that most often occur in the same sessions."""
     return related.related_products(_ev(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they bought, for targeted campaigns."""
+    return customers.customer_segments(_timed(spark, tables_dir))
+
+
+def churn_scores(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Users who will probably not return within two weeks, for win-back campaigns, with a test on the last two weeks.
+
+    What is known of each user is kept as the table ``activity`` of the job folder, since the models read it several times.
+    """
+    path = join_path(job_dir or new_job_dir(spark, "churn_scores"), "activity")
+    customers.user_activity(_timed(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return customers.churn_scores(spark.read.parquet(path))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected daily sales per category for the coming week, for stock planning, with a test on the last week."""
+    return forecast.demand_forecast(_timed(spark, tables_dir))

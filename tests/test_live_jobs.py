@@ -163,6 +163,31 @@ def test_user_visits(run):
     assert {r[:2]: r[2:] for r in run(live.stream_user_visits)} == want
 
 
+def test_traffic_alerts(spark, tmp_path):
+    """Two hours of made-up traffic with a spike of views and one of carts, read in parts with a restart."""
+    pick, minutes = random.Random(5), defaultdict(int)
+    for minute in range(120):
+        minutes["view", minute] = pick.randrange(15, 25) + (60 if minute == 40 else 0)
+        minutes["cart", minute] = (minute % 4 == 0) + (9 if minute == 100 else 0)
+    minutes["purchase", 5], minutes["purchase", 6], minutes[None, 90] = 1, 50, 3
+    want = {}
+    for (kind, minute), n in minutes.items():
+        before = [m for m in range(minute - 60, minute) if minutes.get((kind, m))]
+        if n and before and minute - before[0] >= 15:
+            expected = sum(minutes[kind, m] for m in before) / (minute - before[0])
+            if n > expected + 5 * max(expected, 1) ** 0.5:
+                want[START + datetime.timedelta(minutes=minute), kind] = (n, pytest.approx(expected))
+    assert len(want) == 2
+    rows = [(START + datetime.timedelta(minutes=m, seconds=pick.randrange(60)), kind) for (kind, m), n in minutes.items() for _ in range(n)]
+    rows.sort(key=lambda r: r[0])
+    messages = [(b"k", json.dumps({"event_type": kind}).encode(), "shop-events", 0, i, at, 0) for i, (at, kind) in enumerate(rows)]
+    folder, third = str(tmp_path / "topic"), len(messages) // 3 + 1
+    for start in range(0, len(messages), third):
+        spark.createDataFrame(messages[start : start + third], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        got = live.stream_traffic_alerts(spark, "", str(tmp_path / "job"), TopicSpec.folder(folder, "shop-events"), 1).collect()
+    assert {(r[0].replace(tzinfo=UTC), r[1]): tuple(r[2:]) for r in got} == want and len(got) == 2
+
+
 def test_rows_leave_a_table_and_come_back(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "table"), ["k"], compact_every=2, live="open")
     after = []
