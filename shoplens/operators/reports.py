@@ -206,16 +206,22 @@ def session_funnel(ev: DataFrame, time_col: str = "event_timestamp") -> DataFram
 
     Events without a readable time reach no stage. Each percentage is the share of all sessions that reach the stage.
     """
-    own = Window.partitionBy("user_session")
-    first = lambda kind, since=None: F.min(
-        F.when((F.col("event_type") == kind) & (F.lit(True) if since is None else F.col(time_col) >= F.col(since)), F.col(time_col))
+    rows = ev.where("user_session is not null").select("user_session", "event_type", F.col(time_col).alias("at"))
+    time = lambda kind: F.when(F.col("event_type") == kind, F.col("at"))
+    ends = rows.groupBy("user_session").agg(
+        F.min(time(VIEW)).alias("view"), F.min(time(CART)).alias("first_cart"), F.max(time(CART)).alias("last_cart"), F.max(time(PURCHASE)).alias("purchase")
     )
-    timed = ev.where("user_session is not null").select("user_session", "event_type", time_col)
-    timed = timed.withColumn("_view", first(VIEW).over(own)).withColumn("_cart", first(CART, "_view").over(own))
-    flags = timed.groupBy("user_session").agg(
-        F.max("_view").isNotNull().alias("viewed"),
-        F.max("_cart").isNotNull().alias("carted"),
-        first(PURCHASE, "_cart").isNotNull().alias("purchased"),
+    # A purchase counts if some cart lies between the first view and the last purchase. The first or the last cart mostly tells;
+    # only sessions with the one before and the other after that span need their other carts.
+    inside = lambda c: F.coalesce(F.col(c).between(F.col("view"), F.col("purchase")), F.lit(False))
+    unsettled = ends.where("first_cart < view and view <= purchase and last_cart > purchase").select("user_session", "view", "purchase")
+    carts = rows.where(F.col("event_type") == CART).select("user_session", "at")
+    between = carts.join(unsettled, "user_session").where(inside("at")).select("user_session", F.lit(True).alias("between")).distinct()
+    flags = ends.join(between, "user_session", "left").select(
+        "user_session",
+        F.col("view").isNotNull().alias("viewed"),
+        F.coalesce(F.col("last_cart") >= F.col("view"), F.lit(False)).alias("carted"),
+        (inside("first_cart") | inside("last_cart") | F.col("between").isNotNull()).alias("purchased"),
     )
     stages = ("viewed", "carted", "purchased")
     shares = flags.select(F.struct(*[safe_rate(F.count_if(F.col(c)), F.count("*")).alias(f"{c}_pct") for c in stages])).scalar()

@@ -88,6 +88,14 @@ def test_session_funnel(spark):
     assert got == {"all": (True, True, True, *shares), "early": (True, True, False, *shares), "first": (True, False, False, *shares), "untimed": (False, False, False, *shares)}
 
 
+def test_session_funnel_of_a_cart_between_others(spark):
+    at = lambda s: f"2025-10-01 10:00:{s:02d} UTC"
+    outer = lambda session: [("cart", "b", 1.0, session, at(1)), ("view", "b", 1.0, session, at(3)), ("purchase", "b", 1.0, session, at(6)), ("cart", "b", 1.0, session, at(9))]
+    ev = _events(spark, [*outer("bought"), ("cart", "b", 1.0, "bought", at(5)), ("cart", "b", 1.0, "bought", at(6)), *outer("not"), ("cart", "b", 1.0, "not", at(2))])
+    got = {r.user_session: r.purchased for r in reports.session_funnel(with_event_time(ev)).collect()}
+    assert got == {"bought": True, "not": False}
+
+
 def test_totals_are_rounded_and_zero_counts_once(spark):
     ev = _events(spark, [("view", "a", p, "s", None) for p in (0.125, 0.1, 0.2)] + [("view", "b", p, "s", None) for p in (0.0, -0.0)])
     assert {r.brand: r.total_value for r in reports.brand_stats(ev).collect()} == {"a": 0.43, "b": 0.0}
