@@ -54,36 +54,40 @@ def added_sums(parts: DataFrame) -> DataFrame:
 _COUNTS = ("event_count", "views", "carts", "purchases", "revenue")
 _STATE = "starts array<long>, ends array<long>, " + ", ".join(f"{c} array<{'double' if c == 'revenue' else 'long'}>" for c in _COUNTS)
 _VISIT = "user_id string, visit_start long, visit_end long, event_count long, views long, carts long, purchases long, revenue double, open boolean"
+_VISIT_COLUMNS = [field.split()[0] for field in _VISIT.split(", ")]
 
 
-def _merged(visits: pd.DataFrame) -> pd.DataFrame:
+def _merged(visits: list[tuple]) -> list[tuple]:
     """Join visits (start, end and counts) that less than ``INACTIVITY`` parts."""
-    visits = visits.sort_values(["start", "end"], kind="stable")
-    apart = visits["start"] - visits["end"].cummax().shift() >= INACTIVITY
-    rules = {"start": "min", "end": "max"} | dict.fromkeys(_COUNTS, "sum")
-    return visits.groupby(apart.cumsum()).agg(rules).reset_index(drop=True)
+    out: list[tuple] = []
+    for visit in sorted(visits):
+        if out and visit[0] - out[-1][1] < INACTIVITY:
+            last = out[-1]
+            out[-1] = (last[0], max(last[1], visit[1]), *[x + y for x, y in zip(last[2:], visit[2:])])
+        else:
+            out.append(visit)
+    return out
 
 
 def _follow(key, batches, state):
-    """Merge a user's new events into the visits known so far; yield the visits that changed, and those that others took in."""
-    names = ["start", "end", *_COUNTS]
-    old = pd.DataFrame(dict(zip(names, state.get)) if state.exists else {n: [] for n in names})
+    """Merge a user's new events into the visits known so far; yield the visits that changed, and those that others took in.
+
+    Most users have a few events, so their visits are plain tuples: making data frames for each user would take most of the time.
+    """
+    old = list(zip(*state.get)) if state.exists else []
     new = old
     for rows in batches:
-        kind, price = rows["event_type"], rows["price"].fillna(0.0)
-        own = {"start": rows["t"], "end": rows["t"], "event_count": 1} | {
-            name: (kind == event).astype("int64") for name, event in (("views", VIEW), ("carts", CART), ("purchases", PURCHASE))
-        }
-        new = _merged(pd.concat([new, pd.DataFrame(own | {"revenue": price.where(kind == PURCHASE, 0.0)})]))
-    new["revenue"] = new["revenue"].round(6)
-    state.update(tuple(new[n].astype("float64" if n == "revenue" else "int64").tolist() for n in names))
-    gone = old[~old["start"].isin(new["start"])].assign(open=False)
-    both = new.merge(old, how="left", on=names, indicator="known")
-    changed = both[both["known"] == "left_only"].drop(columns="known").assign(open=True)
-    out = pd.concat([gone, changed]).rename(columns={"start": "visit_start", "end": "visit_end"})
-    yield out.assign(user_id=key[0]).astype({n: "int64" for n in ("visit_start", "visit_end", *_COUNTS[:-1])} | {"revenue": "float64", "open": bool})[
-        [x.split()[0] for x in _VISIT.split(", ")]
-    ]
+        events = zip(rows["t"].tolist(), rows["event_type"].tolist(), rows["price"].tolist())
+        new = _merged(new + [
+            (t, t, 1, int(kind == VIEW), int(kind == CART), int(kind == PURCHASE), price if kind == PURCHASE and price == price else 0.0)
+            for t, kind, price in events
+        ])
+    new = [(*visit[:-1], round(visit[-1], 6)) for visit in new]
+    state.update(tuple(map(list, zip(*new))))
+    known, starts = set(old), {visit[0] for visit in new}
+    out = [(key[0], *visit, False) for visit in old if visit[0] not in starts] + [(key[0], *visit, True) for visit in new if visit not in known]
+    if out:
+        yield pd.DataFrame(out, columns=_VISIT_COLUMNS)
 
 
 def followed_visits(ev: DataFrame, time_col: str = "event_timestamp") -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime
 import json
 import random
+import time
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
+from shoplens.operators import live as operator_live
 from shoplens.plans import live
 from shoplens.schema import EVENT_COLUMNS, TOPIC_SCHEMA
 from shoplens.sources.messages import TopicSpec
@@ -195,3 +198,24 @@ def test_rows_leave_a_table_and_come_back(spark, tmp_path):
         table.write_batch(spark.createDataFrame(rows, "k int, v string, open boolean"), epoch)
         after.append(sorted(map(tuple, table.read(spark).collect())))
     assert after == [[(1, "a"), (2, "b")], [(2, "b")], [(2, "c")], [(1, "d")], [(1, "d")]]
+
+
+def test_visits_of_many_users_take_little_time():
+    """Five thousand made-up users, whose third event joins their two visits into one; a data frame for each would take half a minute."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    first = pd.DataFrame({"t": [4000, 1000], "event_type": ["purchase", "view"], "price": [2.5, float("nan")]})
+    later = pd.DataFrame({"t": [2500], "event_type": [None], "price": [1.0]})
+    began = time.process_time()
+    for user in range(5000):
+        state = State()
+        apart = pd.concat(operator_live._follow((f"u{user}",), [first], state))
+        joined = pd.concat(operator_live._follow((f"u{user}",), [later], state))
+    assert time.process_time() - began < 15
+    assert [tuple(r)[1:] for r in apart.itertuples(index=False)] == [(1000, 1000, 1, 1, 0, 0, 0.0, True), (4000, 4000, 1, 0, 0, 1, 2.5, True)]
+    assert sorted(tuple(r)[1:] for r in joined.itertuples(index=False)) == [(1000, 4000, 3, 1, 0, 1, 2.5, True), (4000, 4000, 1, 0, 0, 1, 2.5, False)]
