@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import join_path
+from shoplens.sources.messages import PLACE
 from shoplens.streaming.pipeline import StreamQuery, run_queries
 
 RANGE_COLUMN = "replay_range"
@@ -54,7 +55,7 @@ def replay_batches(ev: DataFrame, batches: int | None, rows_per_batch: int | Non
 def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) -> str:
     """Write rows into ``batches`` time ranges (one directory each); NULL times go last.
 
-    Several tasks write each range. A run that finds a complete staging uses it; one that was stopped
+    Each row gets its place in the order of time (``PLACE``), so that no later step has to sort a range anew. Several tasks write each range. A run that finds a complete staging uses it; one that was stopped
     midway is left aside and staged anew in a folder of its own.
     """
     spark, attempt = ev.sparkSession, 0
@@ -65,7 +66,10 @@ def stage_ranges(ev: DataFrame, stage_root: str, time_col: str, batches: int) ->
     (
         ev.repartitionByRange(batches * TASKS_PER_RANGE, F.col(time_col).asc_nulls_last(), F.xxhash64(*ev.columns))
         .withColumn(RANGE_COLUMN, F.floor(F.spark_partition_id() / TASKS_PER_RANGE).cast("int"))
+        .sortWithinPartitions(RANGE_COLUMN, F.col(time_col).asc_nulls_last())
+        .withColumn(PLACE, F.monotonically_increasing_id())
         .write.mode("errorifexists")
+        .option("compression", "zstd")
         .partitionBy(RANGE_COLUMN)
         .parquet(ranges_path)
     )

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, TOPIC_SCHEMA
-from shoplens.sources.messages import TopicSpec, decode_messages, encode_events, kafka_reader_options, kafka_writer_options
+from shoplens.sources.messages import TopicSpec, decode_messages, encode_events, kafka_reader_options, kafka_writer_options, messages_in_order, publish
 from shoplens.sources.tables import read_events, read_messages
 
 
@@ -78,3 +78,13 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "a:9092", "topic": "events", "kafka.acks": "all", "kafka.retries": "3",
         "kafka.max.in.flight.requests.per.connection": "1",
     }
+
+
+def test_stored_messages_are_read_in_order_without_a_shuffle(spark, tmp_path):
+    topic = TopicSpec.output_folder(str(tmp_path / "topic"), "numbers")
+    for epoch in range(3):
+        rows = spark.range(epoch * 100, epoch * 100 + 100, numPartitions=4).selectExpr("binary('k') as key", "cast(cast(id as string) as binary) as value")
+        publish(rows, topic, epoch)
+    got = messages_in_order(spark, topic)
+    assert [int(r.value) for r in got.collect()] == list(range(300))
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString() and got.rdd.getNumPartitions() == 3
