@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import profiling as P
 from shoplens.operators import reports as R
 from shoplens.operators import windows as W
-from shoplens.operators.transforms import with_event_time
+from shoplens.operators.transforms import equal_rows_together, with_event_time
 
 
 def _rows(df):
@@ -102,3 +102,15 @@ def test_text_with_empty_and_nan(spark):
     assert dict(_rows(P.empty_string_counts(df)))["product_id"] == 1
     assert dict((r[0], r[1]) for r in _rows(P.column_completeness(df)))["price"] == 100.0
     assert _rows(R.category_report(df)) == [("a", 1, 1, 0, 0)]
+
+
+def test_whole_rows_are_grouped_in_tasks_of_bounded_size(spark):
+    """Equal rows meet in one task, however many tasks there are, and are grouped there without another shuffle."""
+    rows = spark.range(6000).selectExpr("cast(id % 5000 as string) as k", "case when id < 5000 then 0.0D else -0.0D end as price")
+    dealt = equal_rows_together(rows, rows_per_task=500)
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(sizes) == 12 and sum(sizes) == 6000 and max(sizes) < 1000
+    assert dealt.groupBy("k", "price").count().where("count = 2").count() == 1000
+    plan = dealt.groupBy("k", "price").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert P.duplicate_events(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(k#") == 1
