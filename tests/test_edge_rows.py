@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import profiling as P
 from shoplens.operators import reports as R
+from shoplens.operators import transforms
 from shoplens.operators import windows as W
 from shoplens.operators.transforms import equal_rows_together, with_event_time
 
@@ -114,3 +115,10 @@ def test_whole_rows_are_grouped_in_tasks_of_bounded_size(spark):
     plan = dealt.groupBy("k", "price").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert P.duplicate_events(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(k#") == 1
+
+
+def test_distinct_events_are_found_in_tasks_of_bounded_size(edge_events, monkeypatch):
+    """The number of tasks follows the number of events."""
+    monkeypatch.setattr(transforms, "equal_rows_together", lambda ev: equal_rows_together(ev, rows_per_task=1))
+    got = transforms.distinct_events(edge_events)
+    assert got.count() == 9 and ", 10)" in got._jdf.queryExecution().optimizedPlan().toString() + got._jdf.queryExecution().executedPlan().toString()
