@@ -21,6 +21,8 @@ BANDS, ROWS = 40, 6
 BATCH = 40
 #: Documents on either side of one comparison task.
 BLOCK = 1500
+#: Bytes of text that are hashed at once, which takes many times their memory.
+PIECE = 1 << 20
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _MULTIPLY, _SHIFT = np.random.default_rng(41).integers(0, 1 << 32, (2, BANDS * ROWS), dtype=np.uint64).astype(np.uint32)
 _MULTIPLY |= np.uint32(1)
@@ -138,7 +140,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     rows = one_row_per_document(docs)
 
     def sign(batches):
-        for batch in (p for b in batches for p in pieces(b)):
+        for batch in (p for b in batches for p in pieces(b, size=PIECE)):
             sets = shingle_sets(batch.column("text"), shingle)
             full = np.array([len(s) > 0 for s in sets])
             signs = signatures([s for s in sets if len(s)]) if full.any() else np.zeros((0, BANDS * ROWS), np.uint32)
@@ -174,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     )
 
     def gather(batches):
-        for batch in (p for b in batches for p in pieces(b)):
+        for batch in (p for b in batches for p in pieces(b, size=PIECE)):
             sets = shingle_sets(batch.column("text"), shingle)
             blobs = pa.array([s.tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tasks"), blobs], ["doc_id", "tasks", "shingles"])

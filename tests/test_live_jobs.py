@@ -201,7 +201,7 @@ def test_rows_leave_a_table_and_come_back(spark, tmp_path):
 
 
 def test_visits_of_many_users_take_little_time():
-    """Five thousand made-up users, whose third event joins their two visits into one; a data frame for each would take half a minute."""
+    """Five thousand made-up users, whose third event joins their two visits into one."""
 
     class State:
         exists, get = False, None
