@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     tasks = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("component_id", "own", "i", "j")).alias("tasks"))
     kind = "array<struct<component_id:long,own:int,i:int,j:int>>"
     tasks = kept(tasks, "comparisons")
-    sets = probably_among(rows, tasks).join(tasks, "doc_id").mapInArrow(gather, f"doc_id long, tasks {kind}, shingles binary")
+    # The merge join deals texts anew, so that no task filters and hashes them at once, with a Python worker for each.
+    sets = probably_among(rows, tasks).join(tasks.hint("merge"), "doc_id").mapInArrow(gather, f"doc_id long, tasks {kind}, shingles binary")
     links = sets.select("doc_id", "shingles", F.inline("tasks")).groupBy("component_id", "i", "j").applyInPandas(compare, "a long, b long")
     groups = components(links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
     found = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")

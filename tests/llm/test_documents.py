@@ -68,6 +68,21 @@ def test_near_copies(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in got} == expected(rows, 4)
 
 
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    """Workers are kept for later tasks, so a task that needs two doubles what an executor's Python holds from then on."""
+    plans = []
+
+    def planned(links, whole=neardup.components):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return whole(links)
+
+    monkeypatch.setattr(neardup, "components", planned)
+    near_duplicates(spark.createDataFrame(corpus(), COLUMNS))
+    between = [re.split("MapInArrow", plan)[1:-1] for plan in plans]
+    assert [len(x) for x in between] == [0, 1]
+    assert "Exchange hashpartitioning(doc_id" in between[1][0]
+
+
 def test_pruning_keeps_similar_pairs():
     for n in (40, 240):
         low = least_matches(n, 0.8, 1e-6)
